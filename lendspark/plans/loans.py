@@ -89,7 +89,8 @@ def ingest_loan_files(spark: SparkSession, tables_dir: str, output: str | None =
     """Read the raw loan export, clean it, and write a typed, de-duplicated loans table.
 
     Fails, writing nothing, when a required column is absent from the export.
-    Returns the written table read back. Rerunning overwrites it with the same rows.
+    Returns the written table read back. The output folder must not exist yet; a rerun
+    into a fresh folder writes the same rows.
     """
     source = table_path(tables_dir, source_table)
     present = set(spark.read.parquet(source).columns)
@@ -100,7 +101,7 @@ def ingest_loan_files(spark: SparkSession, tables_dir: str, output: str | None =
     raw = spark.read.schema(declared).parquet(source)
     cleaned = clean_loan_frame(raw)
     target = output or work_dir(spark, "loans")
-    cleaned.write.mode("overwrite").parquet(target)
+    cleaned.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

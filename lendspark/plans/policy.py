@@ -207,7 +207,7 @@ def matched_policy_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 POLICY_VS_LOG_CTE = f"""{SCORED_CTE},
 dl AS (SELECT DISTINCT * FROM decision_log),
 lg AS (SELECT loan_id, arg_max(action, (decided_at, decision_id)) AS action,
-              arg_max(propensity, (decided_at, decision_id)) AS propensity
+              arg_max_null(propensity, (decided_at, decision_id)) AS propensity
        FROM dl WHERE policy_id = 1 AND action IS NOT NULL GROUP BY loan_id),
 lr AS (SELECT lg.*, p.target, p.loan_amnt, p.int_rate_pct,
          CASE WHEN lg.action = 0 THEN 0.0 WHEN p.target = 0 THEN p.loan_amnt * p.int_rate_pct / 100
