@@ -159,3 +159,25 @@ SELECT "column", 'level', level,
        CASE WHEN NOT dropped THEN CAST(9 + row_number() OVER (PARTITION BY dropped ORDER BY co, level) AS INTEGER) END,
        dropped, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE FROM lv
 """
+
+
+def _stored(spark: SparkSession, tables_dir: str, name: str, build) -> Prepared:
+    from lendspark.sources.store import is_complete, stable_home
+    home = stable_home(spark, tables_dir, name)
+    table_dir = os.path.join(home, "table")
+    if is_complete(spark, table_dir) and is_complete(spark, os.path.join(home, "feature_names")):
+        state = PreparationState.load(os.path.join(home, "preparation"), spark)
+        return Prepared(spark.read.parquet(table_dir), state, home)
+    return write_prepared(spark, build(spark, tables_dir), home)
+
+
+def published_features(spark: SparkSession, tables_dir: str) -> Prepared:
+    """The published model-ready table, written once per set of tables and then reused."""
+    p = _stored(spark, tables_dir, "features_full", build_full)
+    return Prepared(p.table.select("id", "split", "target", "features", "amount_raw", "rate_raw"), p.state, p.path)
+
+
+def basic_features(spark: SparkSession, tables_dir: str) -> Prepared:
+    """The basic model-ready table, written once per set of tables and then reused."""
+    p = _stored(spark, tables_dir, "features_basic", build_basic)
+    return Prepared(p.table.select("id", "split", "target", "features"), p.state, p.path)

@@ -9,10 +9,13 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "lendspark") -> SparkSession:
+                  app_name: str = "lendspark", checkpoint_dir: str | None = None) -> SparkSession:
     """A session with AQE on, UTC time and the UI off, as used by tests and local runs."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -20,6 +23,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
@@ -32,12 +36,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs write intermediate tables and cut lineage there, so that a lost executor
     never loses work that only lived on its local disk.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        # Spark checkpoints into a fresh sub-folder of the configured one; jobs share the parent.
+        return current.rstrip("/").rsplit("/", 1)[0]
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+    spark.sparkContext.setCheckpointDir(root)
     return root
 
 

@@ -23,12 +23,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session(master="local[*]", shuffle_partitions=8, app_name="lendspark-tests")
+    # Tests run on one machine, so a local scratch folder stands in for the shared one.
+    s = build_session(master="local[*]", shuffle_partitions=8, app_name="lendspark-tests",
+                      checkpoint_dir=tempfile.mkdtemp(prefix="lendspark-ckpt-"))
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        # Tests run on one machine, so a local scratch folder stands in for the shared one.
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="lendspark-ckpt-"))
-    s.sparkContext.setCheckpointDir(s.conf.get("spark.checkpoint.dir"))
     yield s
 
 
