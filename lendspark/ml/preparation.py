@@ -100,6 +100,8 @@ def fit_state_table(df: DataFrame, numerics: list[str], categoricals: list[str])
     order = F.array_position(F.array(*[F.lit(c) for c in numerics]), F.col("column")).cast("int")
     num_rows = num.select("column", F.lit("numeric").alias("kind"), F.lit(None).cast("string").alias("level"),
                           order.alias("position"), F.lit(False).alias("dropped"), "median", "mean", "std")
+    if not categoricals:
+        return num_rows
     cats = fill_categories(df.select(*categoricals), categoricals).unpivot(
         [], categoricals, "column", "level").distinct()
     corder = F.array_position(F.array(*[F.lit(c) for c in categoricals]), F.col("column"))
