@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import numpy as np
@@ -27,7 +28,11 @@ def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo is not None else v
+        v = (v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v).to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 
