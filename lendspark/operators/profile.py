@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.operators.quantiles import quantiles_from_histogram
+from lendspark.session import materialize
 
 
 def top_k_per_group(counts: DataFrame, by: list[str], count: str, value: str, k: int) -> DataFrame:
@@ -41,12 +42,15 @@ def rates_by_top_category(lab: DataFrame, col: str, top: int) -> DataFrame:
     return kept.select(col, "loans", "defaults", (F.col("defaults") / F.col("loans")).alias("default_rate"))
 
 
-def box_stats(hist: DataFrame, by: list[str], value: str, count: str = "_n") -> DataFrame:
+def box_stats(hist: DataFrame, by: list[str], value: str, count: str = "_n",
+              stored: bool = False) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts per group from a value histogram.
 
     Returns (by..., n, q1, median, q3, lower_whisker, upper_whisker, outliers).
     """
-    q = quantiles_from_histogram(hist, by, value, [0.25, 0.5, 0.75], count=count)
+    if not stored:
+        hist = materialize(hist)
+    q = quantiles_from_histogram(hist, by, value, [0.25, 0.5, 0.75], count=count, stored=True)
     quart = q.groupBy(*by).agg(*[F.max(F.when(F.col("p") == p, F.col(value))).alias(name)
                                  for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
     iqr = F.col("q3") - F.col("q1")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.operators.ranking import prefix_counts
+from lendspark.session import materialize
 
 PROFILE_PROBS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
@@ -25,12 +26,17 @@ def value_histogram(df: DataFrame, by: list[str], value: str) -> DataFrame:
 
 
 def quantiles_from_histogram(hist: DataFrame, by: list[str], value: str,
-                             probs: tuple[float, ...] | list[float], count: str = "_n") -> DataFrame:
+                             probs: tuple[float, ...] | list[float], count: str = "_n",
+                             stored: bool = False) -> DataFrame:
     """Quantiles per group from a histogram of distinct values.
 
-    Returns (by..., p, value). A group with no values has no rows.
+    The histogram is read by several branches, so it is materialized once unless
+    ``stored`` says the caller already did. Returns (by..., p, value). A group with
+    no values has no rows.
     """
-    ranked = prefix_counts(hist, by, value, [count])
+    if not stored:
+        hist = materialize(hist)
+    ranked = prefix_counts(hist, by, value, [count], stored=True)
     before = f"{count}_before"
     sizes = hist.groupBy(*by).agg(F.sum(count).alias("_total"))
     pos = (F.col("_total") - 1) * F.col("p")

@@ -16,6 +16,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendspark.session import materialize
+
 # Buckets per factor of two in magnitude; each bucket spans a relative width of
 # about 2^(1/RESOLUTION) - 1 = 0.07%. The key is bounded by about 2 x 1.1 million
 # values whatever the data size.
@@ -39,14 +41,18 @@ def order_key(value, resolution: int = RESOLUTION) -> Column:
 
 
 def prefix_counts(hist: DataFrame, by: list[str], value: str, counts: list[str],
-                  resolution: int = RESOLUTION) -> DataFrame:
+                  resolution: int = RESOLUTION, stored: bool = False) -> DataFrame:
     """Add ``<c>_before`` for each count column: the sum of ``c`` over rows of the same
     ``by`` group whose value is strictly smaller.
 
     ``hist`` holds one row per (by, value) with non-NULL, non-NaN values and non-NULL
-    group keys. The result has the same rows.
+    group keys. The result has the same rows. The histogram is read twice (bucket
+    totals and in-bucket windows), so it is materialized first unless ``stored``
+    says the caller already did.
     """
     b = hist.withColumn("_bkt", order_key(value, resolution))
+    if not stored:
+        b = materialize(b)
     totals = b.groupBy(*by, "_bkt").agg(*[F.sum(c).alias(c) for c in counts])
     over_buckets = (Window.partitionBy(*by).orderBy("_bkt")
                     .rowsBetween(Window.unboundedPreceding, -1))

@@ -18,6 +18,7 @@ from lendspark.operators.quantiles import (approx_quantiles, long_values, quanti
                                           PROFILE_PROBS)
 from lendspark.plans.common import PROFILE_CATEGORIES, PROFILE_NUMERICS, loans_with_target
 from lendspark.plans.sql_views import LOANS_CTE
+from lendspark.session import materialize
 from lendspark.sources.tables import read_table
 
 ALL_GROUP = -1  # internal, non-NULL key of the "all rows" group; reported as NULL
@@ -137,19 +138,31 @@ def _grp_to_target(col: str = "grp"):
 
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count, mean, sample std, extremes and exact quartiles of each profiled numeric."""
+    """Count, mean, sample std, extremes and exact quartiles of each profiled numeric.
+
+    Everything comes from one stored histogram of distinct values per column, so the
+    loans are scanned and de-duplicated once; the deviation is a second, centred pass
+    over the histogram for numerical stability.
+    """
     long = _profiled_long(spark, tables_dir, PROFILE_NUMERICS)
-    v = F.when(~F.isnan("value"), F.col("value"))
-    stats = long.groupBy("column").agg(
-        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), F.max(v).alias("max"))
-    hist = long.where(F.col("value").isNotNull() & ~F.isnan("value")).groupBy("column", "value").agg(
-        F.count(F.lit(1)).alias("_n"))
-    q = quantiles_from_histogram(hist, ["column"], "value", [0.25, 0.5, 0.75])
+    v = F.col("value")
+    hist = materialize(long.where(v.isNotNull() & ~F.isnan(v)).groupBy("column", "value").agg(
+        F.count(F.lit(1)).alias("_n")))
+    n = F.sum("_n")
+    mom = hist.groupBy("column").agg(n.alias("count"), (F.sum(F.col("_n") * v) / n).alias("mean"),
+                                     F.min(v).alias("min"), F.max(v).alias("max"))
+    # One row per profiled column: a bounded broadcast.
+    m2 = hist.join(F.broadcast(mom.select("column", "mean")), "column").groupBy("column").agg(
+        F.sum(F.col("_n") * (v - F.col("mean")) ** 2).alias("_m2"))
+    q = quantiles_from_histogram(hist, ["column"], "value", [0.25, 0.5, 0.75], stored=True)
     qw = q.groupBy("column").agg(*[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name)
                                    for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])
-    return stats.join(qw, "column", "left").select(
-        "column", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+    # Columns without any value still get a row, with a zero count.
+    names = spark.createDataFrame([(c,) for c in PROFILE_NUMERICS], "column string")
+    std = F.when(F.col("count") >= 2, F.sqrt(F.col("_m2") / (F.col("count") - 1)))
+    return (names.join(mom, "column", "left").join(m2, "column", "left").join(qw, "column", "left")
+            .select("column", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"), "mean",
+                    std.alias("std"), "min", "q25", "q50", "q75", "max"))
 
 
 DESCRIBE_NUMERIC_SQL = f"""
@@ -220,9 +233,9 @@ def capped_histograms(spark: SparkSession, tables_dir: str, bins: int = 80,
     """Equal-width histograms of each column capped at its own upper quantile, empty bins included."""
     long = _profiled_long(spark, tables_dir, HISTOGRAM_COLUMNS)
     v = F.col("value")
-    hist = long.where(v.isNotNull() & ~F.isnan(v)).groupBy("column", "value").agg(
-        F.count(F.lit(1)).alias("_n"))
-    caps = quantiles_from_histogram(hist, ["column"], "value", [upper_q]).select(
+    hist = materialize(long.where(v.isNotNull() & ~F.isnan(v)).groupBy("column", "value").agg(
+        F.count(F.lit(1)).alias("_n")))
+    caps = quantiles_from_histogram(hist, ["column"], "value", [upper_q], stored=True).select(
         "column", F.col("value").alias("cap"))
     capped = hist.join(F.broadcast(caps), "column").select(
         "column", F.least(F.col("value"), F.col("cap")).alias("value"), "_n")
@@ -404,8 +417,8 @@ def density_by_label(spark: SparkSession, tables_dir: str, points: int = 100) ->
     top = top_correlated_features(spark, tables_dir).select("column")
     long = _profiled_long(spark, tables_dir, DENSITY_CANDIDATES).join(F.broadcast(top), "column")
     v = F.col("value")
-    hist = long.where(v.isNotNull() & ~F.isnan(v) & F.col("target").isNotNull()).groupBy(
-        "column", "target", "value").agg(F.count(F.lit(1)).alias("_n"))
+    hist = materialize(long.where(v.isNotNull() & ~F.isnan(v) & F.col("target").isNotNull()).groupBy(
+        "column", "target", "value").agg(F.count(F.lit(1)).alias("_n")))
     n = F.sum("_n")
     mean = F.sum(F.col("_n") * v) / n
     stats = hist.groupBy("column", "target").agg(
