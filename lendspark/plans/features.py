@@ -21,7 +21,7 @@ from lendspark.ml.preparation import (BASIC_NUMERICS, CATEGORICALS, FULL_NUMERIC
 from lendspark.operators.split import stratified_split, three_way_split as split_three
 from lendspark.plans.common import loans_with_target
 from lendspark.plans.sql_views import LOANS_CTE
-from lendspark.session import work_dir
+from lendspark.session import materialize, work_dir
 from lendspark.sources.tables import distinct_loans
 
 SEED = 42
@@ -36,14 +36,19 @@ class Prepared:
 
 
 def full_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct loans with a broad label and the raw inputs of the published features."""
-    return loans_with_target(spark, tables_dir, FULL_NUMERICS + CATEGORICALS, rule="broad")
+    """Distinct loans with a broad label and the raw inputs of the published features.
+
+    Fitting, applying and splitting read these rows several times, so the
+    de-duplicated projection is stored once rather than re-derived from the raw
+    export by every pass.
+    """
+    return materialize(loans_with_target(spark, tables_dir, FULL_NUMERICS + CATEGORICALS, rule="broad"))
 
 
 def basic_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct strictly-labelled loans whose rate text is missing or readable."""
+    """Distinct strictly-labelled loans whose rate text is missing or readable (stored once)."""
     lab = loans_with_target(spark, tables_dir, BASIC_NUMERICS + CATEGORICALS + ["int_rate"], rule="strict")
-    return lab.where(F.col("int_rate").isNull() | rate_is_valid("int_rate")).drop("int_rate")
+    return materialize(lab.where(F.col("int_rate").isNull() | rate_is_valid("int_rate")).drop("int_rate"))
 
 
 def fit_preparation_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,13 +58,13 @@ def fit_preparation_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stratified_label_split(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """80/20 train/test split of strictly-labelled loans, stratified by label."""
-    lab = loans_with_target(spark, tables_dir, [], rule="strict")
+    lab = materialize(loans_with_target(spark, tables_dir, [], rule="strict"))
     return stratified_split(lab, "id", "target", 0.2, seed, salt="test").select("id", "target", "split")
 
 
 def three_way_split(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """72/8/20 train/val/test split of broadly-labelled loans, stratified by label."""
-    lab = loans_with_target(spark, tables_dir, [], rule="broad")
+    lab = materialize(loans_with_target(spark, tables_dir, [], rule="broad"))
     return split_three(lab, "id", "target", 0.2, 0.1, seed).select("id", "target", "split")
 
 
