@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from lendspark.operators.evaluation import (approx_auc, auc_from_histogram, confusion_at, log_loss,
                                            roc_auc, score_histogram, threshold_sweep)
+from lendspark.operators.ranking import prefix_counts
 from lendspark.plans.common import loans_with_target
+from lendspark.session import materialize
 from lendspark.plans.sql_views import LOANS_CTE
 from lendspark.sources.tables import distinct_rows, read_table
 
@@ -160,3 +162,46 @@ WITH {LOANS_CTE},
 r AS (SELECT grade, int_rate_pct, target FROM prof WHERE int_rate_pct IS NOT NULL),
 seg AS (SELECT grade, int_rate_pct, target FROM r UNION ALL SELECT NULL, int_rate_pct, target FROM r),
 """ + _AUC_SQL_TEMPLATE.format(keys="grade", score="int_rate_pct", src="seg")
+
+
+CALIBRATION_BINS = 10
+
+
+def score_calibration_by_run(spark: SparkSession, tables_dir: str, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Observed default rate against mean predicted probability in ``bins`` equal-count
+    bins of each scoring run, with the run's expected calibration error.
+
+    A score's bin is floor(bins x (scores of the run strictly below it) / n) + 1, so
+    tied scores share a bin and bins hold about n / bins loans each. Ranks come from
+    the distinct-score histogram, never from a window over a whole run.
+    """
+    rows = scored_outcomes(spark, tables_dir)
+    hist = materialize(score_histogram(rows, ["run_id"], "prob", "target").withColumn(
+        "_n", F.col("_pos") + F.col("_neg")))
+    ranked = prefix_counts(hist, ["run_id"], "prob", ["_n"], stored=True)
+    # One row per scoring run: bounded by the runs, broadcast.
+    sizes = hist.groupBy("run_id").agg(F.sum("_n").alias("_total"))
+    binned = ranked.join(F.broadcast(sizes), "run_id").select(
+        "run_id", (F.floor(F.col("_n_before") * bins / F.col("_total")) + 1).cast("int").alias("bin"),
+        "prob", "_n", "_pos")
+    per_bin = binned.groupBy("run_id", "bin").agg(
+        F.sum("_n").alias("n"), (F.sum(F.col("prob") * F.col("_n")) / F.sum("_n")).alias("mean_prob"),
+        (F.sum("_pos") / F.sum("_n")).alias("default_rate"))
+    gap = F.col("n") * F.abs(F.col("mean_prob") - F.col("default_rate"))
+    ece = per_bin.groupBy("run_id").agg((F.sum(gap) / F.sum("n")).alias("ece"))
+    # At most ``bins`` rows per run on each side.
+    return per_bin.join(ece, "run_id").select("run_id", "bin", "n", "mean_prob", "default_rate", "ece")
+
+
+SCORE_CALIBRATION_BY_RUN_SQL = f"""
+WITH {SCORED_CTE},
+h AS (SELECT run_id, prob, sum(target) AS pos, count(*) AS n FROM so GROUP BY ALL),
+c AS (SELECT *, coalesce(sum(n) OVER (PARTITION BY run_id ORDER BY prob
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nb,
+             sum(n) OVER (PARTITION BY run_id) AS total FROM h),
+b AS (SELECT run_id, CAST(floor(nb * 10 / total) + 1 AS INTEGER) AS bin, prob, n, pos FROM c),
+g AS (SELECT run_id, bin, CAST(sum(n) AS BIGINT) AS n, sum(prob * n) / sum(n) AS mean_prob,
+             sum(pos) / sum(n) AS default_rate FROM b GROUP BY ALL)
+SELECT *, sum(n * abs(mean_prob - default_rate)) OVER (PARTITION BY run_id) / sum(n) OVER (PARTITION BY run_id)
+       AS ece FROM g
+"""

@@ -512,3 +512,26 @@ def approx_numeric_quantiles(spark: SparkSession, tables_dir: str,
     """Quantiles of the profiled numerics within a rank error of n / ``accuracy`` (0.01% by default)."""
     long = _profiled_long(spark, tables_dir, PROFILE_NUMERICS + ["log_annual_inc"])
     return approx_quantiles(long, ["column"], "value", probs, accuracy).select("column", "p", "value")
+
+
+def vintage_default_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans, defaults and default rate per issue quarter (UTC) and grade among profiled
+    loans, with an all-grades row (grade NULL) per quarter: the cohort view of credit
+    performance beside the purpose and grade rates."""
+    lab = loans_with_target(spark, tables_dir, ["grade", "issued_at"])
+    keyed = lab.select(F.year("issued_at").alias("issue_year"), F.quarter("issued_at").alias("issue_quarter"),
+                       "grade", "target")
+    agg = keyed.rollup("issue_year", "issue_quarter", "grade").agg(
+        F.grouping("issue_quarter").alias("_gq"), F.count(F.lit(1)).alias("loans"),
+        F.sum("target").cast("long").alias("defaults"))
+    return agg.where(F.col("_gq") == 0).select(
+        "issue_year", "issue_quarter", "grade", "loans", "defaults",
+        (F.col("defaults") / F.col("loans")).alias("default_rate"))
+
+
+VINTAGE_DEFAULT_RATE_SQL = f"""
+WITH {LOANS_CTE}
+SELECT CAST(year(issued_at) AS INTEGER) AS issue_year, CAST(quarter(issued_at) AS INTEGER) AS issue_quarter,
+       grade, count(*) AS loans, CAST(sum(target) AS BIGINT) AS defaults, sum(target) / count(*) AS default_rate
+FROM prof GROUP BY GROUPING SETS ((issue_year, issue_quarter, grade), (issue_year, issue_quarter))
+"""

@@ -17,6 +17,7 @@ CASES = [
     (E.log_loss_by_run, E.LOG_LOSS_BY_RUN_SQL, ["run_id"]),
     (E.auc_by_segment, E.AUC_BY_SEGMENT_SQL, ["run_id", "purpose", "is_total"]),
     (E.rate_as_score_auc, E.RATE_AS_SCORE_AUC_SQL, ["grade"]),
+    (E.score_calibration_by_run, E.SCORE_CALIBRATION_BY_RUN_SQL, ["run_id", "bin"]),
     (PO.decision_rewards, PO.DECISION_REWARDS_SQL, ["decision_id"]),
     (PO.logged_policy_value, PO.LOGGED_POLICY_VALUE_SQL, ["policy_id"]),
     (PO.approval_rate_by_policy, PO.APPROVAL_RATE_BY_POLICY_SQL, ["policy_id"]),

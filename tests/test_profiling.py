@@ -25,6 +25,7 @@ CASES = [
     (P.purpose_label_crosstab, P.PURPOSE_LABEL_CROSSTAB_SQL, ["purpose"], False),
     (P.default_rate_by_grade, P.DEFAULT_RATE_BY_GRADE_SQL, ["grade", "sub_grade"], False),
     (P.default_rate_by_region, P.DEFAULT_RATE_BY_REGION_SQL, ["region"], False),
+    (P.vintage_default_rate, P.VINTAGE_DEFAULT_RATE_SQL, ["issue_year", "issue_quarter", "grade"], False),
     (L.label_loans_broad, L.LABEL_LOANS_BROAD_SQL, ["id"], False),
     (L.label_loans_strict, L.LABEL_LOANS_STRICT_SQL, ["id"], False),
     (L.parse_loan_fields, L.PARSE_LOAN_FIELDS_SQL, ["id"], False),
