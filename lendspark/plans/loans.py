@@ -81,7 +81,9 @@ def clean_loan_frame(df: DataFrame) -> DataFrame:
         elif isinstance(f.dataType, T.DoubleType):
             c = F.when(~F.isnan(c), c)
         out.append(c.alias(f.name))
-    return df.select(*out).dropDuplicates(["id"])
+    # Rows sharing an id are full copies, so the distinct rows are one per id; a hash
+    # aggregate over every column avoids the sort a key-only de-duplication needs.
+    return df.select(*out).distinct()
 
 
 def ingest_loan_files(spark: SparkSession, tables_dir: str, output: str | None = None,

@@ -51,12 +51,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def distinct_rows(df: DataFrame, key: list[str] | str) -> DataFrame:
     """One row per key value.
 
-    The tables promise that rows sharing the key are full copies, so keeping any
-    one of them is exact. This is a hash aggregate on the key with a map-side
-    partial step: a copy never crosses the shuffle twice.
+    The tables promise that rows sharing the key are full copies, so the distinct
+    rows of any projection that keeps the key are exactly one per key. ``distinct``
+    is a hash aggregate on every column with a map-side partial step (a key-only
+    ``dropDuplicates`` keeps ``first`` of each string column, which Spark can only
+    run as a sort aggregate, sorting the whole input on both sides of the shuffle),
+    and filters on any column are pushed below it, down to the scan.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns missing from the projection: {missing}")
+    return df.distinct()
 
 
 def distinct_loans(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
