@@ -16,8 +16,12 @@ from lendspark.session import checkpoint_root
 
 
 def stable_home(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """A folder for ``name`` that is the same for every run over the same tables."""
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
+    """A folder for ``name`` that is the same for every run of this library version
+    over the same tables folder. Tables rewritten in place need a new checkpoint
+    folder (or a new tables path), since the folder is keyed by path, not content."""
+    from lendspark import __version__
+    key = f"{__version__}:{os.path.abspath(tables_dir)}"
+    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "lendspark", "store", digest, name)
 
 
