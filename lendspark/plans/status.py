@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendspark.functions.labels import label_broad
-from lendspark.session import work_dir
+from lendspark.session import materialize, work_dir
 from lendspark.sources.tables import distinct_loans, distinct_rows, read_table
 
 
@@ -83,3 +83,44 @@ SELECT loan_id, max({'t': event_time, 'r': received_at, 'u': update_id}).u AS up
        max({'t': event_time, 'r': received_at, 'u': update_id}).t AS event_time, count(*) AS n_updates
 FROM u GROUP BY loan_id
 """
+
+
+def status_roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly roll rates of the servicing feed: per calendar month (UTC) of the later
+    update, how many of a loan's consecutive usable updates moved from one status to
+    another, and that count's share of all moves out of the same status that month.
+
+    Updates are ordered per loan by (event_time, received_at, update_id), statuses as
+    stored. A whole-loan window would put a loan's entire history in one task, so the
+    predecessor is found per (loan, day): a window inside the day, and for the day's
+    first update, the last update of the loan's previous day with updates, taken from
+    a per-(loan, day) aggregate whose size is bounded by the days of history.
+    """
+    order = ["event_time", "received_at", "update_id"]
+    u = materialize(usable_updates(read_table(spark, tables_dir, "status_updates")).select(
+        "loan_id", *order, "loan_status", F.to_date("event_time").alias("_day")))
+    within = u.withColumn("_prev", F.lag("loan_status").over(
+        Window.partitionBy("loan_id", "_day").orderBy(*order)))
+    day_last = u.groupBy("loan_id", "_day").agg(F.max(F.struct(*order, "loan_status")).alias("_last"))
+    carry = day_last.select("loan_id", "_day", F.lag(F.col("_last.loan_status")).over(
+        Window.partitionBy("loan_id").orderBy("_day")).alias("_carry"))
+    moves = within.join(carry, ["loan_id", "_day"]).select(
+        F.trunc("_day", "month").alias("month"),
+        F.coalesce(F.col("_prev"), F.col("_carry")).alias("from_status"),
+        F.col("loan_status").alias("to_status")).where(F.col("from_status").isNotNull())
+    counts = moves.groupBy("month", "from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
+    # The window runs over the count table: months x statuses x statuses rows.
+    out_of = F.sum("transitions").over(Window.partitionBy("month", "from_status"))
+    return counts.select("month", "from_status", "to_status", "transitions",
+                         (F.col("transitions") / out_of).alias("share"))
+
+
+STATUS_ROLL_RATES_SQL = """
+WITH u AS (SELECT DISTINCT * FROM status_updates WHERE loan_status IS NOT NULL),
+t AS (SELECT event_time, loan_status AS to_status,
+             lag(loan_status) OVER (PARTITION BY loan_id ORDER BY event_time, received_at, update_id) AS from_status
+      FROM u),
+c AS (SELECT CAST(date_trunc('month', event_time) AS DATE) AS month, from_status, to_status,
+             count(*) AS transitions FROM t WHERE from_status IS NOT NULL GROUP BY ALL)
+SELECT *, transitions / sum(transitions) OVER (PARTITION BY month, from_status) AS share FROM c
+"""

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendspark.plans import quality as Q
 from lendspark.plans import status as S
@@ -20,6 +23,7 @@ CASES = [
     (Q.decision_log_validation, Q.DECISION_LOG_VALIDATION_SQL, ["reason"]),
     (Q.score_table_validation, Q.SCORE_TABLE_VALIDATION_SQL, ["run_id", "reason"]),
     (S.merge_status_updates, S.MERGE_STATUS_UPDATES_SQL, ["id"]),
+    (S.status_roll_rates, S.STATUS_ROLL_RATES_SQL, ["month", "from_status", "to_status"]),
 ]
 
 
@@ -53,3 +57,30 @@ def test_status_merge_is_idempotent(spark, sf001):
     a = S.merge_status_updates(spark, sf001).orderBy("id").collect()
     b = S.merge_status_updates(spark, sf001).orderBy("id").collect()
     assert a == b
+
+
+def test_roll_rates_carry_across_days(spark):
+    """A loan's moves within a day, across empty days, out of order and redelivered."""
+    def ts(d, h):
+        return dt.datetime(2016, 1, d, h)
+
+    # (update_id, loan_id, status, event_time, received_at); statuses as the feed spells them.
+    rows = [
+        (1, 7, "Current", ts(1, 9), ts(1, 10)),
+        (2, 7, "Late (16-30 days)", ts(1, 15), ts(1, 16)),
+        (3, 7, "Current", ts(5, 9), ts(5, 10)),
+        (4, 7, "Late (31-120 days)", ts(20, 9), ts(20, 10)),
+        (5, 7, "Late (16-30 days)", ts(3, 9), ts(25, 9)),  # arrives late, took effect on day 3
+        (5, 7, "Late (16-30 days)", ts(3, 9), ts(25, 9)),  # redelivered copy
+        (6, 7, None, ts(4, 9), ts(4, 10)),
+        (7, 8, "Current", ts(31, 23), ts(31, 23)),
+        (8, 8, "Charged Off", dt.datetime(2016, 2, 1, 0), dt.datetime(2016, 2, 1, 1)),
+        (9, 9, "Current", ts(2, 9), ts(2, 9)),
+        (10, 9, "Current", ts(2, 9), ts(2, 10)),  # same effect time, later arrival
+    ]
+    root = tempfile.mkdtemp(prefix="roll-")
+    spark.createDataFrame(rows, "update_id long, loan_id long, loan_status string, event_time timestamp, "
+                                "received_at timestamp").withColumn("source", F.lit("feed")).write.parquet(
+        os.path.join(root, "status_updates.parquet"))
+    assert_rows_match(S.status_roll_rates(spark, root), duck_for(root).sql(S.STATUS_ROLL_RATES_SQL),
+                      key=["month", "from_status", "to_status"])
