@@ -72,13 +72,23 @@ FROM s WHERE int_rate IS NOT NULL AND NOT regexp_matches(t, '^[+-]?[0-9]+(\.[0-9
 
 
 def clean_loan_frame(df: DataFrame) -> DataFrame:
-    """Missing-value tokens and NaN to NULL, one row per id, columns in the declared schema."""
+    """Missing-value tokens and NaN to NULL, one row per id, columns in the declared schema.
+
+    Text columns (every column of a CSV export) are matched against the tokens before
+    conversion, and converted with ``try_cast`` so an unreadable value becomes NULL
+    instead of failing the job.
+    """
+    kinds = {f.name: f.dataType for f in df.schema.fields}
     out = []
     for f in LOAN_SCHEMA.fields:
-        c = F.col(f"`{f.name}`").cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)
-        if isinstance(f.dataType, T.StringType):
+        if f.name not in kinds:
+            out.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
+        c = F.col(f"`{f.name}`")
+        if isinstance(kinds[f.name], T.StringType):
             c = F.when(~c.isin(MISSING_TOKENS), c)
-        elif isinstance(f.dataType, T.DoubleType):
+        c = c if kinds[f.name] == f.dataType else c.try_cast(f.dataType)
+        if isinstance(f.dataType, T.DoubleType):
             c = F.when(~F.isnan(c), c)
         out.append(c.alias(f.name))
     # Rows sharing an id are full copies, so the distinct rows are one per id; a hash
@@ -86,21 +96,35 @@ def clean_loan_frame(df: DataFrame) -> DataFrame:
     return df.select(*out).distinct()
 
 
+def read_loan_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A raw loan export: Parquet as stored, or a header CSV read with every column as
+    text (quoted fields may hold commas, quotes and line breaks)."""
+    if fmt == "csv":
+        return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+                .option("inferSchema", False).csv(path))
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    raise ValueError(f"unsupported export format: {fmt}")
+
+
 def ingest_loan_files(spark: SparkSession, tables_dir: str, output: str | None = None,
-                      source_table: str = "loan_records") -> DataFrame:
+                      source_table: str = "loan_records", source_path: str | None = None,
+                      fmt: str = "parquet") -> DataFrame:
     """Read the raw loan export, clean it, and write a typed, de-duplicated loans table.
 
-    Fails, writing nothing, when a required column is absent from the export.
-    Returns the written table read back. The output folder must not exist yet; a rerun
-    into a fresh folder writes the same rows.
+    The export is ``source_path`` when given (Parquet or CSV by ``fmt``), else the
+    ``source_table`` of ``tables_dir``. Fails, writing nothing, when a required column
+    is absent from the export. Returns the written table read back. The output folder
+    must not exist yet; a rerun into a fresh folder writes the same rows.
     """
-    source = table_path(tables_dir, source_table)
-    present = set(spark.read.parquet(source).columns)
-    missing = [c for c in REQUIRED_LOAN_COLUMNS if c not in present]
+    source = source_path or table_path(tables_dir, source_table)
+    raw = read_loan_export(spark, source, fmt)
+    missing = [c for c in REQUIRED_LOAN_COLUMNS if c not in raw.columns]
     if missing:
         raise ValueError(f"loan export lacks required columns: {missing}")
-    declared = T.StructType([f for f in LOAN_SCHEMA.fields if f.name in present])
-    raw = spark.read.schema(declared).parquet(source)
+    if fmt == "parquet":
+        declared = T.StructType([f for f in LOAN_SCHEMA.fields if f.name in raw.columns])
+        raw = spark.read.schema(declared).parquet(source)
     cleaned = clean_loan_frame(raw)
     target = output or work_dir(spark, "loans")
     cleaned.write.mode("errorifexists").parquet(target)

@@ -31,6 +31,7 @@ CASES = [
     (L.parse_loan_fields, L.PARSE_LOAN_FIELDS_SQL, ["id"], False),
     (L.invalid_rate_rows, L.INVALID_RATE_ROWS_SQL, ["id"], False),
     (L.sample_first_loans, L.SAMPLE_FIRST_LOANS_SQL, ["id"], False),
+    (L.ingest_loan_files, L.INGEST_LOAN_FILES_SQL, ["id"], False),
 ]
 
 
