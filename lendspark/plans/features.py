@@ -90,9 +90,14 @@ def write_prepared(spark: SparkSession, prepared: Prepared, out_dir: str) -> Pre
 
 
 def prepare_features_full(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Build and write the published model-ready table; returns it read back."""
-    out_dir = output or work_dir(spark, "features_full")
-    return write_prepared(spark, build_full(spark, tables_dir), out_dir).table
+    """Build and write the published model-ready table; returns it read back.
+
+    Without ``output`` the table goes to the shared store of these tables, where the
+    model and policy jobs read it, so it is built once however many jobs need it.
+    """
+    if output is None:
+        return published_features(spark, tables_dir).table
+    return write_prepared(spark, build_full(spark, tables_dir), output).table
 
 
 def materialized_full(spark: SparkSession, tables_dir: str, output: str | None = None) -> Prepared:
