@@ -100,12 +100,6 @@ def prepare_features_full(spark: SparkSession, tables_dir: str, output: str | No
     return write_prepared(spark, build_full(spark, tables_dir), output).table
 
 
-def materialized_full(spark: SparkSession, tables_dir: str, output: str | None = None) -> Prepared:
-    """The published table written to the shared folder, for jobs that read it repeatedly."""
-    out_dir = output or work_dir(spark, "features_full")
-    return write_prepared(spark, build_full(spark, tables_dir), out_dir)
-
-
 def build_basic(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Prepared:
     lab = basic_inputs(spark, tables_dir)
     state = state_from_table(fit_state_table(lab, BASIC_NUMERICS, CATEGORICALS), BASIC_NUMERICS, CATEGORICALS)
@@ -123,11 +117,6 @@ def prepare_features_basic(spark: SparkSession, tables_dir: str, output: str | N
     return write_prepared(spark, build_basic(spark, tables_dir), out_dir).table
 
 
-def materialized_basic(spark: SparkSession, tables_dir: str, output: str | None = None) -> Prepared:
-    out_dir = output or work_dir(spark, "features_basic")
-    return write_prepared(spark, build_basic(spark, tables_dir), out_dir)
-
-
 def split_shape_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, defaults and feature width per split of the published table."""
     t = build_full(spark, tables_dir).table

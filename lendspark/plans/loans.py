@@ -11,7 +11,7 @@ from lendspark.functions.parsing import parsed_loan_fields, rate_is_valid, strip
 from lendspark.operators.quantiles import values_at_ranks
 from lendspark.plans.sql_views import LOANS_CTE
 from lendspark.session import work_dir
-from lendspark.sources.tables import LOAN_COLUMNS, LOAN_SCHEMA, distinct_loans, read_table, table_path
+from lendspark.sources.tables import LOAN_COLUMNS, LOAN_SCHEMA, distinct_loans, table_path
 
 # Text values read as missing on ingest (exact, case-sensitive, untrimmed match).
 MISSING_TOKENS = ["", "n/a", "N/A", "NA", "<NA>", "#N/A", "NULL", "null",
@@ -176,8 +176,3 @@ def sample_first_loans(spark: SparkSession, tables_dir: str, n: int = 200_000) -
 
 
 SAMPLE_FIRST_LOANS_SQL = "SELECT * FROM (SELECT DISTINCT * FROM loan_records) ORDER BY id LIMIT 200000"
-
-
-def read_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw loan table as stored."""
-    return read_table(spark, tables_dir, "loan_records")
