@@ -65,3 +65,28 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of ``spark``'s application.
+
+    Jobs that run Python on the executors (network training and scoring) need it
+    there; this does what ``spark-submit --py-files`` would, once per application:
+    the package is zipped on the driver and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import shutil
+    import tempfile
+
+    import lendspark
+    package_dir = os.path.dirname(os.path.abspath(lendspark.__file__))
+    out = tempfile.mkdtemp(prefix="lendspark-pyfiles-")
+    archive = shutil.make_archive(os.path.join(out, "lendspark"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="lendspark")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
