@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendspark.functions.calendar import utc_wall_time
 from lendspark.operators.profile import (box_stats, top_k_per_group, value_counts_top,
                                         rates_by_top_category)
 from lendspark.operators.quantiles import (approx_quantiles, long_values, quantiles_from_histogram,
@@ -519,7 +520,8 @@ def vintage_default_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     loans, with an all-grades row (grade NULL) per quarter: the cohort view of credit
     performance beside the purpose and grade rates."""
     lab = loans_with_target(spark, tables_dir, ["grade", "issued_at"])
-    keyed = lab.select(F.year("issued_at").alias("issue_year"), F.quarter("issued_at").alias("issue_quarter"),
+    issued = utc_wall_time("issued_at")
+    keyed = lab.select(F.year(issued).alias("issue_year"), F.quarter(issued).alias("issue_quarter"),
                        "grade", "target")
     agg = keyed.rollup("issue_year", "issue_quarter", "grade").agg(
         F.grouping("issue_quarter").alias("_gq"), F.count(F.lit(1)).alias("loans"),

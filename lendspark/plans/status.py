@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendspark.functions.calendar import utc_date
 from lendspark.functions.labels import label_broad
 from lendspark.session import materialize, work_dir
 from lendspark.sources.tables import distinct_loans, distinct_rows, read_table
@@ -98,7 +99,7 @@ def status_roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     order = ["event_time", "received_at", "update_id"]
     u = materialize(usable_updates(read_table(spark, tables_dir, "status_updates")).select(
-        "loan_id", *order, "loan_status", F.to_date("event_time").alias("_day")))
+        "loan_id", *order, "loan_status", utc_date("event_time").alias("_day")))
     within = u.withColumn("_prev", F.lag("loan_status").over(
         Window.partitionBy("loan_id", "_day").orderBy(*order)))
     day_last = u.groupBy("loan_id", "_day").agg(F.max(F.struct(*order, "loan_status")).alias("_last"))

@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendspark.functions.calendar import utc_date
 from lendspark.plans.models import SCORING_INPUTS, model_run_id, score_prepared_loans, scoring_model
 from lendspark.session import work_dir
 from lendspark.streaming.sinks import BatchTable, read_stream, run_available
@@ -56,7 +57,7 @@ def decision_monitor(stream: DataFrame) -> DataFrame:
     d = stream.dropDuplicates(["decision_id"])
     p = F.col("propensity")
     good = p.isNotNull() & ~F.isnan(p) & (p >= 0) & (p <= 1)
-    return d.groupBy("policy_id", F.to_date(F.col("decided_at")).alias("day")).agg(
+    return d.groupBy("policy_id", utc_date("decided_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_decisions"), F.count_if(F.col("action") == 1).alias("n_approved"),
         F.count_if(F.col("action").isNull()).alias("n_missing_action"),
         F.sum(F.when(good, p)).alias("_psum"), F.count_if(good).alias("_pn"),

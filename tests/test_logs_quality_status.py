@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from lendspark.plans import profiling as P
 from lendspark.plans import quality as Q
 from lendspark.plans import status as S
 from lendspark.plans import training_logs as T
@@ -84,3 +85,12 @@ def test_roll_rates_carry_across_days(spark):
         os.path.join(root, "status_updates.parquet"))
     assert_rows_match(S.status_roll_rates(spark, root), duck_for(root).sql(S.STATUS_ROLL_RATES_SQL),
                       key=["month", "from_status", "to_status"])
+
+
+def test_calendar_fields_are_utc_in_any_session_zone(spark, sf001):
+    other = spark.newSession()
+    other.conf.set("spark.sql.session.timeZone", "America/New_York")
+    assert_rows_match(S.status_roll_rates(other, sf001), duck_for(sf001).sql(S.STATUS_ROLL_RATES_SQL),
+                      key=["month", "from_status", "to_status"])
+    assert_rows_match(P.vintage_default_rate(other, sf001), duck_for(sf001).sql(P.VINTAGE_DEFAULT_RATE_SQL),
+                      key=["issue_year", "issue_quarter", "grade"])
