@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.llm import textarrays as A
@@ -196,19 +196,22 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         _found, "doc_id long, content long, start int, windows int, anchor long, digest long, periodic boolean"),
         "text-pieces")
 
-    # One place and the number of copies of each piece whose anchor occurs again. No function
-    # skips rows here, so the first values of all columns are those of one row.
-    first = [F.first(c).alias(c) for c in ("doc_id", "content", "start", "windows", "periodic")]
-    shared = (places.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), *first)
-              .withColumn("total", F.sum(F.col("copies") + F.col("periodic").cast("int")).over(Window.partitionBy("anchor"))).where("total > 1"))
-    wanted = shared.groupBy("doc_id", "content").agg(
+    # Most anchors occur once, and their pieces drop out before anything else is shuffled.
+    again = (places.groupBy("anchor").agg(F.sum(F.col("periodic").cast("int") + 1).alias("met"))
+             .where("met > 1").select("anchor"))
+    shared = stored(places.drop("periodic").join(again, "anchor", "left_semi"), "shared-pieces")
+    # One place and the number of copies of each piece. No function skips rows here, so the
+    # first values of all columns are those of one row.
+    first = [F.first(c).alias(c) for c in ("doc_id", "content", "start", "windows")]
+    distinct = shared.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), *first)
+    wanted = distinct.groupBy("doc_id", "content").agg(
         F.collect_list(F.struct("anchor", "digest", "start", "windows", "copies")).alias("wanted"))
     found = stored(_matched(texts, wanted, "inner").select("text", "wanted")
                    .mapInArrow(_extracted, "anchor long, digest long, copies long, piece binary")
                    .repartition("anchor").sortWithinPartitions("anchor")
                    .mapInArrow(_ordered, "anchor long, digest long, repeated array<int>"), "repeated-pieces")
 
-    spans = (places.select("doc_id", "content", "start", "anchor", "digest").join(found, ["anchor", "digest"])
+    spans = (shared.select("doc_id", "content", "start", "anchor", "digest").join(found, ["anchor", "digest"])
              .groupBy("doc_id", "content").agg(F.collect_list(F.struct("start", "repeated")).alias("spans")))
     return (_matched(texts, spans, "left").select("doc_id", "text", "spans")
             .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
