@@ -13,9 +13,9 @@ def keep_rows(docs: DataFrame, winners: DataFrame, content: Column) -> DataFrame
     computes for ``docs``; the pair tells apart texts that share an id. Rows that repeat
     both are one document. A NULL id is an id like any other.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), content.alias("content"))
-    wanted = winners.select(F.col("doc_id").alias("wanted_id"), F.col("content").alias("wanted_content"))
-    match = F.col("content").eqNullSafe(F.col("wanted_content")) & F.col("id").eqNullSafe(F.col("wanted_id"))
+    # Keys without NULLs let the join and the window share one shuffle of the rows.
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id")
+    rows = docs.select(F.struct("*").alias("row"), key, content.alias("content"))
     once = Window.partitionBy("content", "id").orderBy("content")
-    return (rows.join(wanted, match, "left_semi").withColumn("copy", F.row_number().over(once))
-            .where("copy = 1").select("row.*"))
+    return (rows.join(winners.select(key, "content"), ["content", "id"], "left_semi")
+            .withColumn("copy", F.row_number().over(once)).where("copy = 1").select("row.*"))
