@@ -22,6 +22,7 @@ from lendspark.operators.split import stratified_split, three_way_split as split
 from lendspark.plans.common import loans_with_target
 from lendspark.plans.sql_views import LOANS_CTE
 from lendspark.session import materialize, work_dir
+from lendspark.sources.store import build_once, stable_home
 from lendspark.sources.tables import distinct_loans
 
 SEED = 42
@@ -161,13 +162,10 @@ SELECT "column", 'level', level,
 
 
 def _stored(spark: SparkSession, tables_dir: str, name: str, build) -> Prepared:
-    from lendspark.sources.store import is_complete, stable_home
-    home = stable_home(spark, tables_dir, name)
-    table_dir = os.path.join(home, "table")
-    if is_complete(spark, table_dir) and is_complete(spark, os.path.join(home, "feature_names")):
-        state = PreparationState.load(os.path.join(home, "preparation"), spark)
-        return Prepared(spark.read.parquet(table_dir), state, home)
-    return write_prepared(spark, build(spark, tables_dir), home)
+    home = build_once(spark, stable_home(spark, tables_dir, name),
+                      lambda out: write_prepared(spark, build(spark, tables_dir), out))
+    state = PreparationState.load(os.path.join(home, "preparation"), spark)
+    return Prepared(spark.read.parquet(os.path.join(home, "table")), state, home)
 
 
 def published_features(spark: SparkSession, tables_dir: str) -> Prepared:

@@ -9,22 +9,56 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 from lendspark.session import checkpoint_root
+from lendspark.sources.tables import table_path
 
 
-def stable_home(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """A folder for ``name`` that is the same for every run of this library version
-    over the same tables folder. Tables rewritten in place need a new checkpoint
-    folder (or a new tables path), since the folder is keyed by path, not content."""
+def stable_home(spark: SparkSession, tables_dir: str, name: str, table: str = "loan_records") -> str:
+    """A folder for ``name`` that is the same for every run of this library version over the
+    same data: the key covers path, size and modification time of each file of ``table``, so
+    changed tables get a new folder and nothing built from the old ones is used again."""
     from lendspark import __version__
-    key = f"{__version__}:{os.path.abspath(tables_dir)}"
-    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, table))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    listed, files = fs.listFiles(path, True), []
+    while listed.hasNext():
+        f = listed.next()
+        files.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    digest = hashlib.sha1("\n".join([__version__, str(fs.makeQualified(path)), *sorted(files)]).encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "lendspark", "store", digest, name)
 
 
+def published(spark: SparkSession, home: str) -> str | None:
+    """The folder of the first attempt at ``home`` that was finished, if any."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(home, "published"))
+    fs = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(marks):
+        return None
+    found = min(((m.getModificationTime(), m.getPath().getName()) for m in fs.listStatus(marks)), default=None)
+    return found and os.path.join(home, found[1])
+
+
+def build_once(spark: SparkSession, home: str, build: Callable[[str], object]) -> str:
+    """The finished folder of ``home``; without one, ``build`` fills a fresh folder.
+
+    A folder counts only once all of it is written, when a marker with its name is created.
+    What an interrupted run left behind is ignored, and the next run starts afresh.
+    """
+    done = published(spark, home)
+    if done is None:
+        attempt = f"attempt-{uuid.uuid4().hex[:12]}"
+        build(os.path.join(home, attempt))
+        mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(home, "published", attempt))
+        mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark, False).close()
+        done = published(spark, home)
+    return done
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that holds it (local or distributed)."""
     jvm = spark.sparkContext._jvm
