@@ -392,8 +392,10 @@ def amount_box_by_purpose(spark: SparkSession, tables_dir: str, top: int = 8) ->
     hist = rows.where(v.isNotNull() & ~F.isnan(v)).groupBy("purpose", "loan_amnt").agg(
         F.count(F.lit(1)).alias("_n"))
     stats = box_stats(hist, ["purpose"], "loan_amnt")
-    return stats.join(F.broadcast(kept), "purpose").select(
-        "purpose", "rank", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
+    # A kept purpose without any amount has a row of its own too.
+    return kept.join(stats, "purpose", "left").select(
+        "purpose", "rank", F.coalesce("n", F.lit(0)).alias("n"), "q1", "median", "q3", "lower_whisker",
+        "upper_whisker", F.coalesce("outliers", F.lit(0)).alias("outliers"))
 
 
 AMOUNT_BOX_BY_PURPOSE_SQL = f"""

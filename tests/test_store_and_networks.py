@@ -15,6 +15,7 @@ from lendspark.ml.trainer import SHARDS, shard_rows
 from lendspark.plans import decisions as DC
 from lendspark.plans import features as FE
 from lendspark.plans import models as M
+from lendspark.plans.summary import run_summary
 from lendspark.sources.store import build_once, published, stable_home
 
 
@@ -96,7 +97,13 @@ def test_grid_resumes_and_its_best_model_is_evaluated(spark, sf0001):
     best = max(rows[1:], key=lambda r: (r.val_auc, -r.run_index))
     assert [r.run_index for r in rows if r.is_best] == [0, best.run_index]
     assert run() == rows
-    assert abs(M.evaluate_best_model(spark, sf0001, home).collect()[0].test_auc - rows[0].test_auc) < 1e-12
+    empty = run_summary(spark, sf0001, home, home).collect()
+    assert len(empty) == 1 and set(empty[0]) == {None}
+    figures = M.evaluate_best_model(spark, sf0001, home).collect()[0]
+    assert abs(figures.test_auc - rows[0].test_auc) < 1e-12
+    summary = run_summary(spark, sf0001, home, home).collect()[0]
+    assert summary.config == rows[0].config and summary.policy_value is None
+    assert (summary.test_auc, summary.test_f1, summary.best_threshold) == (figures.test_auc, figures.test_f1, figures.best_threshold)
 
 
 def test_clones_and_policy_value(spark, sf0001):
@@ -108,3 +115,4 @@ def test_clones_and_policy_value(spark, sf0001):
     value = DC.evaluate_cql_policy(spark, sf0001, out).collect()[0]
     assert value.n_rows > 0 and 0 <= value.avg_action_test <= 1
     assert DC.evaluate_cql_policy(spark, sf0001, out).collect()[0] == value
+    assert run_summary(spark, sf0001, out, out).collect()[0].policy_value == value.expected_reward_test
