@@ -266,63 +266,6 @@ FROM u GROUP BY run_id, policy_id
 """
 
 
-def doubly_robust_policy_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Doubly robust value of each threshold policy per scoring run.
-
-    The reward model is the scoring run itself: with q its default probability, the
-    expected reward of approving is (1 - q) x amount x rate / 100 - q x amount, and
-    of denying 0. DR = mean of [model reward of the policy's action + w x (logged
-    reward - model reward of the logged action)], with w the inverse-propensity
-    weight of a logged action that agrees with the policy (Dudik, Langford and Li,
-    2011). Also reported: the model-only (direct method) and IPS estimates, and the
-    realised value from known outcomes.
-    """
-    log = logged_policy_rewards(spark, tables_dir)
-    scores = clean_scores(spark, tables_dir)
-    pol = with_threshold_policies(scores, threshold_policies(spark, tables_dir)).select(
-        "run_id", "loan_id", "policy_id", "prob", "pi")
-    j = pol.join(log, "loan_id")
-    p = F.col("propensity")
-    usable = (p.isNotNull() & (p > 0) & (p < 1) & F.col("loan_amnt").isNotNull()
-              & F.col("int_rate_pct").isNotNull())
-    q = F.col("prob")
-    approve_model = (1 - q) * F.col("loan_amnt") * F.col("int_rate_pct") / 100.0 - q * F.col("loan_amnt")
-    model_pi = F.when(F.col("pi") == 1, approve_model).otherwise(F.lit(0.0))
-    model_log = F.when(F.col("action") == 1, approve_model).otherwise(F.lit(0.0))
-    w = F.when(F.col("pi") == F.col("action"),
-               F.when(F.col("action") == 1, 1.0 / p).otherwise(1.0 / (1.0 - p))).otherwise(F.lit(0.0))
-    dr = model_pi + w * (F.col("reward") - model_log)
-    realised = reward_monetary("pi", "target", "loan_amnt", "int_rate_pct")
-    u = j.withColumn("_use", usable)
-    return u.groupBy("run_id", "policy_id").agg(
-        F.count_if(F.col("_use")).alias("n"), F.count_if(~F.col("_use")).alias("n_excluded"),
-        F.avg(F.when(F.col("_use"), dr)).alias("dr"),
-        F.avg(F.when(F.col("_use"), model_pi)).alias("dm"),
-        F.avg(F.when(F.col("_use"), w * F.col("reward"))).alias("ips"),
-        F.avg(F.when(F.col("_use"), realised)).alias("realised"))
-
-
-DOUBLY_ROBUST_POLICY_VALUE_SQL = f"""
-WITH {POLICY_VS_LOG_CTE},
-jq AS (SELECT j.*, s.prob FROM j JOIN scores s USING (run_id, loan_id)),
-u AS (SELECT *, (propensity IS NOT NULL AND propensity > 0 AND propensity < 1 AND loan_amnt IS NOT NULL
-                 AND int_rate_pct IS NOT NULL) AS use,
-             (1 - prob) * loan_amnt * int_rate_pct / 100 - prob * loan_amnt AS am,
-             CASE WHEN pi = action THEN CASE WHEN action = 1 THEN 1.0 / propensity ELSE 1.0 / (1 - propensity) END
-                  ELSE 0.0 END AS w,
-             CASE WHEN pi = 0 THEN 0.0 WHEN target = 0 THEN loan_amnt * int_rate_pct / 100
-                  WHEN target = 1 THEN -loan_amnt END AS realised
-      FROM jq)
-SELECT run_id, policy_id, count(CASE WHEN use THEN 1 END) AS n, count(CASE WHEN NOT use THEN 1 END) AS n_excluded,
-       avg(CASE WHEN use THEN (CASE WHEN pi = 1 THEN am ELSE 0 END)
-                + w * (reward - CASE WHEN action = 1 THEN am ELSE 0 END) END) AS dr,
-       avg(CASE WHEN use THEN (CASE WHEN pi = 1 THEN am ELSE 0 END) END) AS dm,
-       avg(CASE WHEN use THEN w * reward END) AS ips,
-       avg(CASE WHEN use THEN realised END) AS realised
-FROM u GROUP BY run_id, policy_id
-"""
-
-
 def threshold_policy_value_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean monetary value of approving below each threshold k/100, per run, best marked."""
     rows = scored_outcomes(spark, tables_dir, ["loan_amnt", "int_rate_pct"]).where(

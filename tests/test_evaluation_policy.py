@@ -25,7 +25,6 @@ CASES = [
     (PO.compare_policies, PO.COMPARE_POLICIES_SQL, ["policy_a", "policy_b", "action_a", "action_b"]),
     (PO.matched_policy_value, PO.MATCHED_POLICY_VALUE_SQL, ["run_id", "policy_id"]),
     (PO.ips_policy_value, PO.IPS_POLICY_VALUE_SQL, ["run_id", "policy_id"]),
-    (PO.doubly_robust_policy_value, PO.DOUBLY_ROBUST_POLICY_VALUE_SQL, ["run_id", "policy_id"]),
     (PO.threshold_policy_value_sweep, PO.THRESHOLD_POLICY_VALUE_SWEEP_SQL, ["run_id", "threshold"]),
     (PO.policy_baselines, PO.POLICY_BASELINES_SQL, ["policy"]),
 ]
