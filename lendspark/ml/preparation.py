@@ -165,7 +165,3 @@ def apply_preparation(df: DataFrame, state: PreparationState, keep: list[str], o
 def save_feature_names(spark: SparkSession, state: PreparationState, path: str) -> None:
     rows = [(i + 1, n) for i, n in enumerate(state.feature_names)]
     spark.createDataFrame(rows, "position int, name string").coalesce(1).write.mode("errorifexists").parquet(path)
-
-
-def state_path(root: str) -> str:
-    return os.path.join(root, "preparation")

@@ -3,7 +3,7 @@
 An update's order is (event_time, received_at, update_id): a late-arriving update
 that took effect earlier never replaces a newer one, and a redelivered update
 (same update_id) counts once. The per-loan winner is an aggregate of max(struct),
-so it needs no sort and folds map-side before the shuffle.
+which folds map-side before the shuffle.
 """
 
 from __future__ import annotations
@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from lendspark.functions.calendar import utc_date
 from lendspark.functions.labels import label_broad
 from lendspark.session import materialize, work_dir
+from lendspark.sources.store import build_once, latest_version
 from lendspark.sources.tables import distinct_loans, distinct_rows, read_table
 
+NEWEST_TYPE = "struct<event_time:timestamp,received_at:timestamp,update_id:bigint,loan_status:string>"
+
 
 def usable_updates(updates: DataFrame) -> DataFrame:
     """Updates once per update_id, without NULL statuses."""
@@ -26,39 +29,64 @@ def usable_updates(updates: DataFrame) -> DataFrame:
 
 def latest_per_loan(updates: DataFrame) -> DataFrame:
     """Per loan: the winning update and the number of usable distinct updates."""
-    win = F.max(F.struct("event_time", "received_at", "update_id", "loan_status")).alias("_w")
-    return updates.groupBy("loan_id").agg(win, F.count(F.lit(1)).alias("n_updates")).select(
-        "loan_id", F.col("_w.update_id").alias("update_id"), F.col("_w.loan_status").alias("loan_status"),
-        F.col("_w.event_time").alias("event_time"), "n_updates")
+    return updates.groupBy("loan_id").agg(
+        F.max(F.struct("event_time", "received_at", "update_id", "loan_status")).alias("newest"),
+        F.count(F.lit(1)).alias("n_updates"))
+
 
+def upsert_statuses(spark: SparkSession, loans: DataFrame, updates: DataFrame, home: str) -> DataFrame:
+    """Apply a batch of updates to the loans table kept in the folder ``home``.
 
-def apply_updates(loans: DataFrame, updates: DataFrame) -> DataFrame:
-    """Loans (id, loan_status) with the winning update applied and the label refreshed."""
-    applied = latest_per_loan(updates).select(
-        F.col("loan_id").alias("id"), F.col("loan_status").alias("_new"),
-        F.col("event_time").alias("status_time"), "n_updates")
-    merged = loans.join(applied, "id", "left")
-    status = F.coalesce(F.col("_new"), F.col("loan_status"))
-    return merged.select("id", status.alias("loan_status"), "status_time",
-                         label_broad(status).alias("target"),
-                         F.coalesce(F.col("n_updates"), F.lit(0)).cast("long").alias("n_updates"))
+    ``loans`` (id, loan_status) adds new loans and sets the status of those without any
+    update; a loan that the table has already stays in it. Each batch writes a new version
+    of the table, which counts once it is complete, with the ids of the updates applied so
+    far. Updates that were applied before change nothing, so batches may overlap, repeat
+    and arrive in any order. Updates of unknown loans wait in a side table for their loan.
+    """
+    number, current = latest_version(spark, home)
+    seen = None
+    if current:
+        seen = spark.read.parquet(os.path.join(current, "applied_updates"))
+        waiting = spark.read.parquet(os.path.join(current, "unmatched_updates"))
+        updates = updates.unionByName(waiting)
+    updates = usable_updates(updates)
+    updates = materialize(updates.join(seen, "update_id", "left_anti") if current else updates)
+
+    table = loans.select("id", F.col("loan_status").alias("exported"))
+    if current:
+        kept = spark.read.parquet(os.path.join(current, "loans")).select(
+            "id", F.col("exported").alias("_exported"), F.col("newest").alias("_newest"), F.col("n_updates").alias("_n"))
+        table = table.join(kept, "id", "full").withColumn("exported", F.coalesce("exported", "_exported"))
+    else:
+        table = table.withColumns({"_newest": F.lit(None).cast(NEWEST_TYPE), "_n": F.lit(0)})
+    merged = table.join(latest_per_loan(updates).select(
+        F.col("loan_id").alias("id"), F.col("newest").alias("_new"), F.col("n_updates").alias("_more")), "id", "left").withColumn("newest", F.greatest("_newest", "_new"))
+    status = F.coalesce("newest.loan_status", "exported")
+    merged = merged.select(
+        "id", status.alias("loan_status"), F.col("newest.event_time").alias("status_time"),
+        label_broad(status).alias("target"),
+        (F.coalesce("_n", F.lit(0)) + F.coalesce("_more", F.lit(0))).cast("long").alias("n_updates"), "exported", "newest")
+
+    def build(out: str) -> None:
+        merged.write.parquet(os.path.join(out, "loans"))
+        known = spark.read.parquet(os.path.join(out, "loans")).select(F.col("id").alias("loan_id"))
+        updates.join(known, "loan_id", "left_anti").select(updates.columns).write.parquet(
+            os.path.join(out, "unmatched_updates"))
+        applied = updates.join(known, "loan_id", "left_semi").select("update_id")
+        (applied.union(seen) if current else applied).write.parquet(os.path.join(out, "applied_updates"))
+
+    written = build_once(spark, os.path.join(home, f"version-{number + 1:06d}"), build)
+    return spark.read.parquet(os.path.join(written, "loans")).drop("exported", "newest")
 
 
 def merge_status_updates(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Upsert the status feed into the loans and write the merged table and the
-    unmatched updates under ``output`` (a fresh folder by default).
+    """Upsert the status feed into the loans table kept under ``output`` and return it.
 
-    The merge is a pure function of the loan export and the feed, so rerunning it on
-    the same updates, in any order or batching, yields the same table.
+    Merging the same updates again changes nothing. Without ``output`` the table starts
+    from the loan export in a fresh folder.
     """
-    loans = distinct_loans(spark, tables_dir, ["loan_status"])
-    updates = usable_updates(read_table(spark, tables_dir, "status_updates"))
-    merged = apply_updates(loans, updates)
-    unmatched = updates.join(loans.select(F.col("id").alias("loan_id")), "loan_id", "left_anti")
-    out_dir = output or work_dir(spark, "status_merge")
-    merged.write.mode("errorifexists").parquet(os.path.join(out_dir, "loans"))
-    unmatched.write.mode("errorifexists").parquet(os.path.join(out_dir, "unmatched_updates"))
-    return spark.read.parquet(os.path.join(out_dir, "loans"))
+    return upsert_statuses(spark, distinct_loans(spark, tables_dir, ["loan_status"]),
+                           read_table(spark, tables_dir, "status_updates"), output or work_dir(spark, "status_merge"))
 
 
 MERGE_STATUS_UPDATES_SQL = """

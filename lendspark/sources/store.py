@@ -59,6 +59,17 @@ def build_once(spark: SparkSession, home: str, build: Callable[[str], object]) -
     return done
 
 
+def latest_version(spark: SparkSession, home: str) -> tuple[int, str | None]:
+    """Number and folder of the last finished ``version-N`` under ``home``; 0 without one."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(home)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+    for name in sorted((n for n in names if n.startswith("version-")), reverse=True):
+        if done := published(spark, os.path.join(home, name)):
+            return int(name.removeprefix("version-")), done
+    return 0, None
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that holds it (local or distributed)."""
     jvm = spark.sparkContext._jvm

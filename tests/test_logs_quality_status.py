@@ -13,6 +13,7 @@ from lendspark.plans import profiling as P
 from lendspark.plans import quality as Q
 from lendspark.plans import status as S
 from lendspark.plans import training_logs as T
+from lendspark.sources.tables import distinct_loans, read_table
 from tests.compare import assert_rows_match
 from tests.conftest import duck_for
 
@@ -54,10 +55,19 @@ def test_validation_writes_clean_and_quarantine(spark, sf001):
     assert sum(counts.values()) == total
 
 
-def test_status_merge_is_idempotent(spark, sf001):
-    a = S.merge_status_updates(spark, sf001).orderBy("id").collect()
-    b = S.merge_status_updates(spark, sf001).orderBy("id").collect()
-    assert a == b
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_batches_upsert_to_the_result_of_one_merge(spark, which, sf001, odd_dir):
+    d = sf001 if which == "sf0.01" else odd_dir
+    home = tempfile.mkdtemp(prefix="merge-") + "/loans"
+    loans = distinct_loans(spark, d, ["loan_status"])
+    updates = read_table(spark, d, "status_updates")
+    batch = F.pmod(F.xxhash64("update_id"), F.lit(3))
+    # Half of the loans arrive after their first updates, and the second batch comes twice.
+    S.upsert_statuses(spark, loans.where("id % 2 = 0"), updates.where(batch == 2), home)
+    for k in (0, 1, 0):
+        got = S.upsert_statuses(spark, loans, updates.where(batch == k), home)
+    assert_rows_match(got, duck_for(d).sql(S.MERGE_STATUS_UPDATES_SQL), key=["id"])
+    assert_rows_match(S.merge_status_updates(spark, d, home), duck_for(d).sql(S.MERGE_STATUS_UPDATES_SQL), key=["id"])
 
 
 def test_roll_rates_carry_across_days(spark):
