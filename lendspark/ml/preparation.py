@@ -9,7 +9,6 @@ aggregate passes; applying it is one projection that packs every feature into an
 from __future__ import annotations
 
 import json
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window

@@ -86,11 +86,12 @@ def score_loans_stream(spark: SparkSession, tables_dir: str, output: str | None
     """Score loans as they arrive with the saved preparation and model; each id is written once.
 
     Repeated rows are dropped by id in the state store; the file sink's commit log
-    makes every micro-batch land exactly once across restarts.
+    makes every micro-batch land exactly once across restarts. The stream keeps the model
+    that it started with in its folder, so all its scores come from one model.
     """
     _use_rocksdb(spark)
-    _, state, model = scoring_model(spark, tables_dir)
     home = output or work_dir(spark, "score_stream")
+    _, state, model = scoring_model(spark, tables_dir, os.path.join(home, "scoring_model"))
     loans = read_stream(spark, tables_dir, "loan_records", max_files_per_trigger).select(
         "id", *SCORING_INPUTS).dropDuplicates(["id"])
     scores = score_prepared_loans(loans, state, model, model_run_id(model, state))

@@ -58,6 +58,6 @@ def test_stream_scores_equal_batch_scores(spark, sf001):
     J.score_loans_stream(spark, root, output=out, max_files_per_trigger=1)
     _feed(root, "loan_records", files[1:])
     streamed = J.score_loans_stream(spark, root, output=out, max_files_per_trigger=1)
-    batch = M.score_loans_batch(spark, root)
+    batch = M.score_loans_batch(spark, root, model_home=os.path.join(out, "scoring_model"))
     assert streamed.count() == streamed.select("loan_id").distinct().count()
     assert sorted(streamed.collect()) == sorted(batch.collect())
