@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.functions.hashing import HASH_BITS, key_hash
+from lendspark.session import materialize
 
 BUCKET_BITS = 20  # 2^20 hash buckets: bounded bucket table, about n / 2^20 rows per bucket
 
@@ -42,31 +43,39 @@ def stratum_quotas(sizes: DataFrame, by: str, fraction: float) -> DataFrame:
     return s.select(by, "_nc", (F.col("_fl") + F.when(order <= left, 1).otherwise(0)).alias("_q"))
 
 
-def stratified_flag(df: DataFrame, key: str, by: str, fraction: float, seed: int, salt: str,
-                    flag: str = "_chosen") -> DataFrame:
-    """``df`` with a boolean ``flag``: the row is among its stratum's chosen rows."""
-    h = key_hash(key, seed, salt)
-    hashed = df.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), HASH_BITS - BUCKET_BITS))
+def cut_points(keys: DataFrame, key: str, by: str, fraction: float, seed: int, salt: str) -> DataFrame:
+    """The last chosen row of each stratum: ``by``, its hash ``_th`` and its key ``_tk``.
+
+    Stored, as one row per stratum. Strata with a quota of zero have none. Only the ``key``
+    and ``by`` columns are read.
+    """
+    hashed = keys.select(key, by, key_hash(key, seed, salt).alias("_h")).withColumn(
+        "_b", F.shiftright(F.col("_h"), HASH_BITS - BUCKET_BITS))
     cells = hashed.groupBy(by, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    sizes = cells.groupBy(by).agg(F.sum("_c").alias("_nc"))
-    quotas = stratum_quotas(sizes, by, fraction)
+    quotas = stratum_quotas(cells.groupBy(by).agg(F.sum("_c").alias("_nc")), by, fraction)
     running = Window.partitionBy(by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     cum = cells.withColumn("_before", F.coalesce(F.sum("_c").over(running), F.lit(0)))
     cut = (cum.join(quotas, by)
            .where((F.col("_before") < F.col("_q")) & (F.col("_q") <= F.col("_before") + F.col("_c")))
-           .select(by, F.col("_b").alias("_cut_b"), (F.col("_q") - F.col("_before")).alias("_k")))
+           .select(by, "_b", (F.col("_q") - F.col("_before")).alias("_k")))
     # Rank only the rows of each stratum's cut bucket (about n / 2^20 rows each).
-    in_cut = hashed.join(F.broadcast(cut), by).where(F.col("_b") == F.col("_cut_b"))
     rank = F.row_number().over(Window.partitionBy(by).orderBy("_h", key))
-    last = (in_cut.withColumn("_r", rank).where(F.col("_r") == F.col("_k"))
-            .select(by, "_cut_b", F.col("_h").alias("_th"), F.col(key).alias("_tk")))
-    # One threshold row per stratum (strata with a zero quota have none): broadcast.
-    j = hashed.join(F.broadcast(last), by, "left")
-    chosen = F.col("_cut_b").isNotNull() & (
-        (F.col("_b") < F.col("_cut_b"))
-        | ((F.col("_b") == F.col("_cut_b"))
-           & ((F.col("_h") < F.col("_th")) | ((F.col("_h") == F.col("_th")) & (F.col(key) <= F.col("_tk"))))))
-    return j.withColumn(flag, chosen).drop("_h", "_b", "_cut_b", "_th", "_tk")
+    return materialize(hashed.join(F.broadcast(cut), [by, "_b"]).withColumn("_r", rank).where(F.col("_r") == F.col("_k"))
+                       .select(by, F.col("_h").alias("_th"), F.col(key).alias("_tk")))
+
+
+def with_flag(df: DataFrame, cuts: DataFrame, key: str, by: str, seed: int, salt: str, flag: str) -> DataFrame:
+    """``df`` with a boolean ``flag``: the row comes no later than its stratum's cut."""
+    h, last = key_hash(key, seed, salt), F.col("_th")
+    chosen = (h < last) | ((h == last) & (F.col(key) <= F.col("_tk")))
+    return (df.join(F.broadcast(cuts), by, "left").withColumn(flag, F.coalesce(chosen, F.lit(False)))
+            .drop("_th", "_tk"))
+
+
+def stratified_flag(df: DataFrame, key: str, by: str, fraction: float, seed: int, salt: str,
+                    flag: str = "_chosen") -> DataFrame:
+    """``df`` with a boolean ``flag``: the row is among its stratum's chosen rows."""
+    return with_flag(df, cut_points(df, key, by, fraction, seed, salt), key, by, seed, salt, flag)
 
 
 def stratified_split(df: DataFrame, key: str, by: str, test_size: float = 0.2, seed: int = 42,
@@ -79,10 +88,14 @@ def stratified_split(df: DataFrame, key: str, by: str, test_size: float = 0.2, s
 
 def three_way_split(df: DataFrame, key: str, by: str, test: float = 0.2, val: float = 0.1,
                     seed: int = 42, split_col: str = "split") -> DataFrame:
-    """'test' for ceil(test x n) rows, then 'val' for ceil(val x r) of the r others, else 'train'."""
-    first = stratified_flag(df, key, by, test, seed, "test", "_test")
-    rest = first.where(~F.col("_test")).drop("_test")
-    second = stratified_flag(rest, key, by, val, seed, "val", "_val")
-    tests = first.where(F.col("_test")).drop("_test").withColumn(split_col, F.lit("test"))
-    others = second.withColumn(split_col, F.when(F.col("_val"), F.lit("val")).otherwise(F.lit("train"))).drop("_val")
-    return tests.unionByName(others)
+    """'test' for ceil(test x n) rows, then 'val' for ceil(val x r) of the r others, else 'train'.
+
+    Both cuts are found on the keys alone; the rows themselves are labelled in one pass.
+    """
+    keys = df.select(key, by)
+    first = cut_points(keys, key, by, test, seed, "test")
+    rest = with_flag(keys, first, key, by, seed, "test", "_test").where(~F.col("_test"))
+    second = cut_points(rest, key, by, val, seed, "val")
+    both = with_flag(with_flag(df, first, key, by, seed, "test", "_test"), second, key, by, seed, "val", "_val")
+    label = F.when(F.col("_test"), F.lit("test")).when(F.col("_val"), F.lit("val")).otherwise(F.lit("train"))
+    return both.withColumn(split_col, label).drop("_test", "_val")

@@ -8,10 +8,10 @@ from pyspark.sql import types as T
 
 from lendspark.functions.labels import label_broad, label_strict
 from lendspark.functions.parsing import parsed_loan_fields, rate_is_valid, strip_rate
-from lendspark.operators.quantiles import values_at_ranks
 from lendspark.plans.sql_views import LOANS_CTE
-from lendspark.session import work_dir
-from lendspark.sources.tables import LOAN_COLUMNS, LOAN_SCHEMA, distinct_loans, table_path
+from lendspark.session import materialize, work_dir
+from lendspark.sources.tables import (LOAN_COLUMNS, LOAN_SCHEMA, distinct_loans, distinct_rows, read_table,
+                                      table_path)
 
 # Text values read as missing on ingest (exact, case-sensitive, untrimmed match).
 MISSING_TOKENS = ["", "n/a", "N/A", "NA", "<NA>", "#N/A", "NULL", "null",
@@ -154,25 +154,35 @@ FROM loan_records
 """
 
 
-def smallest_by_key(df: DataFrame, key: str, n: int) -> DataFrame:
-    """The ``n`` rows with the smallest key (keys unique), or all rows if there are fewer.
+def nth_smallest(keys: DataFrame, key: str, n: int, parts: int = 4096) -> int | None:
+    """The ``n``-th smallest of a column of distinct whole numbers, or None if there are fewer.
 
-    The n-th smallest key is found by a partitioned rank search and the result is a
-    plain filter on it, so the rows never pass through one task.
+    Each pass counts the keys in ``parts`` equal ranges and goes on in the range that holds
+    the wanted one, so at most ``parts`` counts reach the driver and no task sorts the keys.
     """
-    hist = df.select(F.lit(0).alias("_g"), F.col(key).alias("_k"), F.lit(1).cast("long").alias("_n"))
-    rank = df.sparkSession.range(1).select(F.lit(0).alias("_g"), F.lit(n - 1).cast("long").alias("_rank"))
-    cutoff = values_at_ranks(hist, ["_g"], "_k", rank).select(F.col("_k").alias("_cut"), F.lit(0).alias("_g"))
-    # The cutoff is one row (or none, when there are fewer than n rows): a left join
-    # on a constant key keeps every row in that case.
-    joined = df.withColumn("_g", F.lit(0)).join(F.broadcast(cutoff), "_g", "left")
-    return joined.where(F.col("_cut").isNull() | (F.col(key) <= F.col("_cut"))).drop("_g", "_cut")
+    low, high, total = keys.agg(F.min(key), F.max(key), F.count(key)).first()
+    if total < n:
+        return None
+    while low < high:
+        width = (high - low) // parts + 1
+        ranges = (keys.where(F.col(key).between(low, high))
+                  .groupBy(F.expr(f"({key} - {low}L) div {width}L").alias("part")).count())
+        for part, count in sorted((r["part"], r["count"]) for r in ranges.collect()):
+            if n <= count:
+                break
+            n -= count
+        low, high = low + part * width, min(high, low + (part + 1) * width - 1)
+    return low
 
 
 def sample_first_loans(spark: SparkSession, tables_dir: str, n: int = 200_000) -> DataFrame:
-    """The ``n`` distinct loans with the smallest id, every field as stored."""
-    loans = distinct_loans(spark, tables_dir).select(*LOAN_COLUMNS)
-    return smallest_by_key(loans, "id", n)
+    """The ``n`` distinct loans with the smallest id, every field as stored.
+
+    The last id is found on the ids alone, so only the sample's rows are de-duplicated.
+    """
+    loans = read_table(spark, tables_dir, "loan_records").select(*LOAN_COLUMNS)
+    last = nth_smallest(materialize(loans.select("id").distinct()), "id", n)
+    return distinct_rows(loans if last is None else loans.where(F.col("id") <= last), "id")
 
 
 SAMPLE_FIRST_LOANS_SQL = "SELECT * FROM (SELECT DISTINCT * FROM loan_records) ORDER BY id LIMIT 200000"

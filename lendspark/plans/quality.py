@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.session import work_dir
+from lendspark.session import materialize, work_dir
 from lendspark.sources.tables import read_table
 
 REPEAT = "repeat"
@@ -27,18 +27,17 @@ def _first_failure(rules: list[tuple[str, object]]):
     return expr
 
 
-def _split_and_write(checked: DataFrame, columns: list[str], out_dir: str) -> tuple[str, str]:
+def _split_and_write(checked: DataFrame, columns: list[str], out_dir: str) -> None:
     """Write checked rows with 'valid' to ``clean`` and every other row, copies
     included, to ``quarantine``. ``checked`` has one row per key with ``_copies``."""
-    clean_path = os.path.join(out_dir, "clean")
-    quarantine_path = os.path.join(out_dir, "quarantine")
-    checked.where(F.col("reason") == VALID).select(*columns).write.mode("errorifexists").parquet(clean_path)
+    checked = materialize(checked)  # both tables are written from one run of the checks
+    checked.where(F.col("reason") == VALID).select(*columns).write.mode("errorifexists").parquet(
+        os.path.join(out_dir, "clean"))
     # Rejected first copies, plus every further copy of each key with reason 'repeat'.
-    rejected = checked.where(F.col("reason") != VALID).select(*columns, "reason")
-    repeats = checked.where(F.col("_copies") > 1).select(
-        *columns, F.explode(F.array_repeat(F.lit(REPEAT), (F.col("_copies") - 1).cast("int"))).alias("reason"))
-    rejected.unionByName(repeats).write.mode("errorifexists").parquet(quarantine_path)
-    return clean_path, quarantine_path
+    repeats = F.array_repeat(F.lit(REPEAT), (F.col("_copies") - 1).cast("int"))
+    first = F.when(F.col("reason") == VALID, F.array().cast("array<string>")).otherwise(F.array("reason"))
+    checked.select(*columns, F.explode(F.concat(first, repeats)).alias("reason")).write.mode(
+        "errorifexists").parquet(os.path.join(out_dir, "quarantine"))
 
 
 def _written_counts(spark: SparkSession, out_dir: str, by: list[str]) -> DataFrame:
@@ -48,18 +47,16 @@ def _written_counts(spark: SparkSession, out_dir: str, by: list[str]) -> DataFra
     return clean.unionByName(quarantine).groupBy(*by, "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _key_copies(df: DataFrame, key: list[str]) -> DataFrame:
-    """One row per key with its copy count (copies are identical rows)."""
-    others = [c for c in df.columns if c not in key]
-    return df.groupBy(*key).agg(*[F.first(c).alias(c) for c in others],
-                                F.count(F.lit(1)).alias("_copies"))
+def _copies(df: DataFrame) -> DataFrame:
+    """One row per key with its copy count: rows that share a key are identical."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def decision_log_validation(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Check each logged decision; write clean decisions and a quarantine; count reasons."""
     log = read_table(spark, tables_dir, "decision_log")
     columns = log.columns
-    per = _key_copies(log, ["decision_id"]).select(*columns, "_copies")
+    per = _copies(log)
     loan_ids = read_table(spark, tables_dir, "loan_records").select(F.col("id").alias("_loan")).distinct()
     # The policy table is fixed and small; the loan ids are a distinct key set joined by hash.
     pol = read_table(spark, tables_dir, "policies").select(F.col("policy_id").alias("_pid"), "kind")
@@ -102,7 +99,7 @@ def score_table_validation(spark: SparkSession, tables_dir: str, output: str | N
     """Check each (run, loan) score; write clean scores and a quarantine; count per run and reason."""
     scores = read_table(spark, tables_dir, "model_scores")
     columns = scores.columns
-    per = _key_copies(scores, ["run_id", "loan_id"]).select(*columns, "_copies")
+    per = _copies(scores)
     loan_ids = read_table(spark, tables_dir, "loan_records").select(F.col("id").alias("_loan")).distinct()
     runs = read_table(spark, tables_dir, "training_runs").select(F.col("run_id").alias("_run")).distinct()
     j = (per.join(runs, F.col("run_id") == F.col("_run"), "left")
