@@ -90,9 +90,10 @@ def pack(docs: DataFrame, model_file: str, capacity: int = SEQUENCE_TOKENS, wind
             return out
 
         for batch in A.cut(batches):
-            columns = batch.select(["doc_id", "source", "cluster", "text"]).to_pydict().values()
-            for doc_id, source, cluster, text in zip(*columns, strict=True):
-                held.append((doc_id, source, cluster, counter.count(text or "")))
+            columns = batch.select(["doc_id", "source", "cluster"]).to_pydict().values()
+            tokens = counter.counts([text or "" for text in batch.column("text").to_pylist()])
+            for item in zip(*columns, tokens, strict=True):
+                held.append(item)
                 if len(held) == window:
                     yield emptied()
         if held:

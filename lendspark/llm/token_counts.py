@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -31,6 +31,31 @@ _UNITS = re.compile(r" +[^ \n]*|\n[^ \n]*")
 _MOST_WORDS, _LONGEST_WORD = 400_000, 64
 
 
+class WordCounts(dict):
+    """Tokens of the words met so far. A word stands for itself with a space before it,
+    unless it begins with a line feed."""
+
+    def __init__(self, model):
+        super().__init__({"": 1})
+        self.model = model
+
+    def __missing__(self, word: str) -> int:
+        count = self._less_start(word, self.model.encode(word))
+        if len(word) < _LONGEST_WORD:
+            self[word] = count
+        return count
+
+    @staticmethod
+    def _less_start(word: str, tokens: list[int]) -> int:
+        """The model puts a space before a text; before a line feed it is a token too many."""
+        return len(tokens) - (word[0] == "\n")
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Count many words in one call, which takes half the time of a call for each."""
+        short = [word for word in words if 0 < len(word) < _LONGEST_WORD]
+        self.update(zip(short, map(self._less_start, short, self.model.encode(short, num_threads=1)), strict=True))
+
+
 class PrefixCounter:
     """Token counts of one SentencePiece model, without begin or end tokens."""
 
@@ -40,28 +65,33 @@ class PrefixCounter:
         pieces = (self.model.id_to_piece(i) for i in range(self.model.get_piece_size()))
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in pieces):
             raise ValueError("pieces of this model run across words, so prefixes can't be counted by word")
-        self.known: dict[str, int] = {" ": 1}
+        self.known = WordCounts(self.model)
 
     def _unit(self, unit: str) -> int:
-        """Tokens of one unit. The model puts a space before a text, which stands for the
-        unit's own first space; before a line feed it is a token too many."""
-        count = self.known.get(unit)
-        if count is None:
-            count = len(self.model.encode(unit[1:])) if unit[0] == " " else len(self.model.encode(unit)) - 1
-            if len(unit) <= _LONGEST_WORD:
-                if len(self.known) >= _MOST_WORDS:
-                    self.known = {" ": 1}
-                self.known[unit] = count
-        return count
+        return self.known[unit[1:] if unit[0] == " " else unit]
 
     def sums(self, text: str) -> tuple[list[str], list[int]]:
         """The units of the text and the token count of the prefix that ends with each."""
         units = _UNITS.findall(" " + text.replace(SPACE, " ")) if text else []
         return units, list(accumulate(map(self._unit, units)))
 
+    def counts(self, texts: list[str]) -> list[int]:
+        """Tokens of each whole text."""
+        if len(self.known) > _MOST_WORDS:
+            self.known = WordCounts(self.model)
+        split = []
+        for text in texts:
+            text = text.replace(SPACE, " ")
+            # Between single spaces the units are plain words, which split() finds faster.
+            plain = text and text[0] != " " and "  " not in text
+            split.append(text.replace("\n", " \n").split(" ") if plain else None)
+        self.known.learn(set().union(*filter(None, split)) - self.known.keys())
+        return [sum(map(self.known.__getitem__, words)) if words else (self.sums(text)[1] or [0])[-1]
+                for text, words in zip(texts, split, strict=True)]
+
     def count(self, text: str) -> int:
         """Tokens of the whole text."""
-        return self.sums(text)[1][-1] if text else 0
+        return self.counts([text])[0]
 
     def prefix_counts(self, text: str) -> list[int]:
         """Tokens of ``text[:i]`` for each i from 0 to its length."""
@@ -92,11 +122,10 @@ def token_counts(docs: DataFrame, model_file: str, limit: int = TOKEN_LIMIT) ->
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PrefixCounter(model_file)
         for batch in A.cut(batches):
-            tokens, fits = [], []
-            for text in batch.column("text").to_pylist():
-                units, sums = counter.sums(text or "")
-                tokens.append(sums[-1] if sums else 0)
-                fits.append(len(text or "") if tokens[-1] <= limit else counter.fitting(units, sums, limit))
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            tokens = counter.counts(texts)
+            fits = [len(text) if n <= limit else counter.fitting(*counter.sums(text), limit)
+                    for text, n in zip(texts, tokens, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("n_bytes"), pa.array(tokens, pa.int64()),
                  pa.array(np.array(tokens) > limit), pa.array(fits, pa.int64())],

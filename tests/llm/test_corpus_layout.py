@@ -46,7 +46,10 @@ def test_every_prefix_count_matches_the_library(text):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")
     counter = _counter()
-    assert counter.prefix_counts(text) == [len(counter.model.encode(text[:i])) for i in range(len(text) + 1)]
+    prefixes = [text[:i] for i in range(len(text) + 1)]
+    expected = [len(counter.model.encode(prefix)) for prefix in prefixes]
+    assert counter.prefix_counts(text) == expected
+    assert counter.counts(prefixes) == expected
 
 
 def _counter(kept: list = []) -> T.PrefixCounter:
