@@ -180,13 +180,15 @@ def fingerprint_links(bits: DataFrame, radius: int = RADIUS) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """Fingerprint and component of every row of ``docs``, with its text's ``content`` hash.
+    """Fingerprint and component of every row of ``docs``, with its text's ``content`` hash
+    and the component's ``root``, a fingerprint that no other component has.
 
     Documents are linked when their fingerprints differ in at most ``radius`` bits, and a
     component is named by its smallest ``doc_id``. NULL, empty and blank texts have the
     fingerprint zero and are linked like any other. Repeated rows share a fingerprint and
-    so a component. A component whose ids are all NULL has the name NULL. Other columns
-    are not read.
+    so a component. A component whose ids are all NULL has the name NULL, and components
+    that share their smallest id share a name; only ``root`` tells these apart. Other
+    columns are not read.
     """
     prints = stored(fingerprints(docs, width), "fingerprints")
     distinct = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
@@ -194,8 +196,8 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = R
     named = (distinct.join(roots, distinct["bits"] == roots["node"], "left")
              .select("bits", "first_id", F.coalesce("root", "bits").alias("root")))
     names = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return (prints.join(named.join(names, "root").select("bits", "component_id"), "bits")
-            .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "content"))
+    return (prints.join(named.join(names, "root").select("bits", "root", "component_id"), "bits")
+            .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "content", "root"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -203,10 +205,10 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     found = near_duplicates(docs)
     # Several texts of a component can share its smallest id; one of them stays.
     winners = (found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-               .groupBy("doc_id", "component_id").agg(F.min("content").alias("content")))
+               .groupBy("root", "doc_id").agg(F.min("content").alias("content")))
     return keep_rows(docs, winners, F.xxhash64("text"))
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
-    return near_duplicates(read_table(spark, tables_dir, "documents")).drop("content")
+    return near_duplicates(read_table(spark, tables_dir, "documents")).drop("content", "root")

@@ -17,6 +17,7 @@ from lendspark.llm import simhash_dedup as S
 from lendspark.llm.components import connected_components
 from tests.compare import assert_rows_match
 from tests.conftest import data_root
+from tests.llm.conftest import DOCUMENTS
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
@@ -89,6 +90,14 @@ def test_near_duplicates_on_odd_tables(repeated_docs, no_docs):
     assert kept.count() == len({r["component_id"] for r in rows})
 
 
+@pytest.mark.parametrize("shared_id", [None, 1])
+def test_unrelated_texts_under_one_id_all_stay(spark, shared_id):
+    texts = ["the loan was paid late", "rates of banks rise again this year", "a term of risk", "nothing in common here"]
+    rows = [(shared_id, t, None, None, None) for t in [*texts, texts[0]]]
+    kept = S.drop_near_duplicates(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert sorted(r["text"] for r in kept) == sorted(texts)
+
+
 def test_crowded_shards_are_split_without_losing_links(spark, monkeypatch):
     rng = random.Random(2)
     centre = rng.getrandbits(64)
