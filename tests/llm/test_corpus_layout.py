@@ -92,6 +92,34 @@ def test_schedule_stays_within_one_block_of_the_weights():
             assert abs(sum(s < now for s in at) - now * parts[source] / 1000) < 1
 
 
+def test_shares_do_not_drift_over_a_long_order():
+    weights = {"large": 0.9} | {f"s{k}": 0.1 / 19 for k in range(18)} | {"tiny": 0.1 / 19 - 1e-5, "rare": 1e-5}
+    parts, n = M.whole_parts(weights, M.PERIOD), 60_000
+    blocks = {s: int(n * w) + 2 for s, w in weights.items()}
+    slots: dict = {s: [] for s in weights}
+    for now, done in M.stretches(parts, blocks, 7001):
+        for source, at in M.schedule(parts, blocks, done, now, 7001).items():
+            slots[source] += at
+    assert {s: len(at) for s, at in slots.items()} == blocks
+    assert len({slot for at in slots.values() for slot in at}) == sum(blocks.values())
+    for source, at in slots.items():
+        for k, slot in enumerate(at):
+            if slot < n:
+                assert abs(k - slot * weights[source]) < 1.001 and abs(k + 1 - (slot + 1) * weights[source]) < 1.001
+
+
+def test_mixed_positions_follow_the_given_weights_to_the_end(spark, monkeypatch):
+    monkeypatch.setattr(M, "STRETCH", 1000)
+    weights = {"a": 0.2029, "b": 0.7971}
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "IF(id % 10000 < 2029, 'a', 'b') AS source")
+    rows = M.mixed(docs, weights, block_rows=1).orderBy("position").collect()
+    assert len({r["position"] for r in rows}) == 12_000
+    met = 0
+    for n, r in enumerate(rows[:9900], 1):
+        met += r["source"] == "a"
+        assert abs(met - n * weights["a"]) < 1.001
+
+
 def test_mixing_follows_weights_and_keeps_every_row(repeated_docs, no_docs, docs):
     assert M.mixed(no_docs).collect() == [] and M.in_mixed_order(no_docs).collect() == []
     ordered = M.in_mixed_order(repeated_docs)
