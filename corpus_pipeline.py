@@ -14,7 +14,7 @@ from lendspark.llm.packing import pack
 from lendspark.llm.quality_classifier import keep_good_documents
 from lendspark.llm.simhash_dedup import drop_near_duplicates
 from lendspark.llm.source_mixing import in_mixed_order
-from lendspark.llm.storage import stored
+from lendspark.llm.storage import stored, written_order
 from lendspark.llm.token_counts import default_model
 from lendspark.sources.tables import read_table
 
@@ -40,8 +40,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of every document in training sequences."""
-    return pack(docs, default_model())
+    """The place of every document in training sequences, which follow the stored order."""
+    return pack(docs, default_model(), order=written_order())
 
 
 STAGES = [

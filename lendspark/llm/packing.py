@@ -5,23 +5,25 @@ tightly. Sequences carry bitmaps of the sources and duplicate clusters they hold
 already has the document's cluster is passed over, and the search goes on to the next
 larger gap. A sequence without the document's source is preferred to one with it.
 
-Documents are packed with their neighbours in the input order, a window at a time. So a
-mixed order survives, memory is bounded, and no text is shuffled.
+Documents are packed with their neighbours, a window at a time, so memory is bounded.
+Neighbours are those of the input's partitions or, where an order is given, of that order
+across the whole table; then only token counts are shuffled, no text.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.llm import textarrays as A
 from lendspark.llm.exact_dedup import normalised
+from lendspark.llm.storage import stored
 from lendspark.llm.token_counts import PrefixCounter, default_model
 from lendspark.session import ship_package
 from lendspark.sources.tables import read_table
@@ -63,17 +65,26 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) ->
     return placed
 
 
-def pack(docs: DataFrame, model_file: str, capacity: int = SEQUENCE_TOKENS, window: int = WINDOW_ROWS) -> DataFrame:
+def pack(docs: DataFrame, model_file: str, capacity: int = SEQUENCE_TOKENS, window: int = WINDOW_ROWS,
+         order: Sequence[Column] = ()) -> DataFrame:
     """The pieces of every row of ``docs`` with their sequence and first token in it.
 
     A text of more than ``capacity`` tokens is cut into full sequences and a rest; others
     are one piece. Nothing is dropped: NULL and empty texts are pieces of no tokens.
     Documents that are equal but for the case of A-Z form a cluster and never share a
     sequence, repeated rows included. A NULL source is a source of its own. Columns other
-    than ``doc_id``, ``source`` and ``text`` are not read.
+    than ``doc_id``, ``source`` and ``text`` are not read. With ``order``, named columns of
+    type long, windows are cut from the documents in that order and sequence numbers rise
+    from window to window.
     """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = PrefixCounter(model_file)
+        for batch in A.cut(batches):
+            tokens = counter.counts([text or "" for text in batch.column("text").to_pylist()])
+            yield batch.drop_columns("text").append_column("tokens", pa.array(tokens, pa.int64()))
+
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, base, held = PrefixCounter(model_file), TaskContext.get().partitionId() << 33, []
+        base, held = TaskContext.get().partitionId() << 33, []
 
         def emptied() -> pa.RecordBatch:
             nonlocal base, held
@@ -89,10 +100,8 @@ def pack(docs: DataFrame, model_file: str, capacity: int = SEQUENCE_TOKENS, wind
             base, held = base + 1 + max(n for n, _ in placed), []
             return out
 
-        for batch in A.cut(batches):
-            columns = batch.select(["doc_id", "source", "cluster"]).to_pydict().values()
-            tokens = counter.counts([text or "" for text in batch.column("text").to_pylist()])
-            for item in zip(*columns, tokens, strict=True):
+        for batch in batches:
+            for item in zip(*batch.to_pydict().values(), strict=True):
                 held.append(item)
                 if len(held) == window:
                     yield emptied()
@@ -100,8 +109,14 @@ def pack(docs: DataFrame, model_file: str, capacity: int = SEQUENCE_TOKENS, wind
             yield emptied()
 
     ship_package(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text",
-                       F.xxhash64(normalised("text")).alias("cluster")).mapInArrow(packed, SCHEMA)
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"),
+                        F.xxhash64(normalised("text")).alias("cluster"), *order, "text")
+    places = texts.columns[3:-1]
+    sizes = texts.mapInArrow(counted, ", ".join(["doc_id long, source string, cluster long",
+                                                 *(f"{place} long" for place in places), "tokens long"]))
+    if places:
+        sizes = stored(sizes, "document-sizes").repartitionByRange(*places).sortWithinPartitions(*places)
+    return sizes.select("doc_id", "source", "cluster", "tokens").mapInArrow(packed, SCHEMA)
 
 
 def packing_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lendspark.session import work_dir
 
@@ -16,3 +17,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def written_order() -> list[Column]:
+    """Sort keys, all long, for the order in which Spark wrote the rows of a Parquet table.
+
+    Reading deals files to tasks by size, so the order of a table of several files is lost
+    unless it is taken from the part number, the file's number in its part and the row.
+    """
+    number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).try_cast("long")
+    return [number(r"^part-(\d+)").alias("part"), number(r"-c(\d+)\.").alias("file"),
+            F.col("_metadata.row_index").alias("row")]

@@ -17,6 +17,7 @@ from lendspark.llm import sharding as H
 from lendspark.llm import source_mixing as M
 from lendspark.llm import token_counts as T
 from lendspark.llm import warc as W
+from lendspark.llm.storage import written_order
 from lendspark.session import work_dir
 
 
@@ -158,6 +159,15 @@ def test_packing_places_every_token_once(repeated_docs, no_docs, docs, model_fil
     assert repeated.count() == repeated_docs.count()
 
 
+def test_sequences_follow_the_written_order_of_many_files(spark, model_file):
+    path = work_dir(spark, "order-test")
+    # Later files are larger, and reading begins with the largest.
+    docs = spark.range(0, 60, 1, 6).selectExpr("id AS doc_id", "'s' AS source", "repeat(sha2(string(id), 256), int(id)) AS text")
+    docs.write.parquet(path)
+    rows = P.pack(spark.read.parquet(path), model_file, capacity=1 << 20, window=1, order=written_order()).collect()
+    assert [r["doc_id"] for r in sorted(rows, key=lambda r: r["sequence"])] == list(range(60))
+
+
 def pages(spark):
     """Invented pages: repeated payloads, one that looks like a record, NULLs and repeated rows."""
     tricky = "WARC/1.1\r\nContent-Length: 5\r\n\r\nhello\r\n\r\nWARC/1.1\r\n"
