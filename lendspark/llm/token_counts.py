@@ -3,8 +3,10 @@
 A SentencePiece vocabulary in which no piece runs past the end of a word encodes each word
 on its own. So the count of a prefix is the count of the prefix one word shorter plus that
 of the last, perhaps cut, word. Word counts are looked up in a table that fills as texts go
-by, and running sums hold the count at every word end; a truncation or budget question then
-costs a search in these sums and one word, not another encoding of the text.
+by, and running sums hold the count at every word end. A truncation or budget question then
+costs a search in these sums and one pass over the word at the limit, which counts all its
+prefixes: the last token of a prefix is the one piece that stays apart from the last token
+of the shorter prefix before it.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import os
 import re
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +68,42 @@ class PrefixCounter:
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in pieces):
             raise ValueError("pieces of this model run across words, so prefixes can't be counted by word")
         self.known = WordCounts(self.model)
+        special = (self.model.is_unknown, self.model.is_control, self.model.is_byte, self.model.is_unused)
+        self.scores = {self.model.id_to_piece(i): self.model.get_score(i) for i in range(self.model.get_piece_size())
+                       if not any(of(i) for of in special)}
+        self.longest = max(map(len, self.scores))
+        self.whole = {piece for piece in self.scores if self._merged(piece) == [piece]}
+        self.apart: dict[tuple[str, str], bool] = {}
+
+    def _merged(self, text: str) -> list[str]:
+        """The pieces of a short text: the best pair of neighbours is joined until none is left."""
+        parts = list(text)
+        while True:
+            pairs = [(-self.scores[a + b], k) for k, (a, b) in enumerate(pairwise(parts)) if a + b in self.scores]
+            if not pairs:
+                return parts
+            k = min(pairs)[1]
+            parts[k:k + 2] = [parts[k] + parts[k + 1]]
+
+    def _stay_apart(self, a: str, b: str) -> bool:
+        if (a, b) not in self.apart:
+            if len(self.apart) > _MOST_WORDS:
+                self.apart.clear()
+            self.apart[a, b] = self._merged(a + b) == [a, b]
+        return self.apart[a, b]
+
+    def unit_prefixes(self, unit: str) -> list[int]:
+        """Tokens of ``unit[:i]`` for each i from 0 to its length, in one pass."""
+        text, counts, last = unit.replace(" ", SPACE), [0], [""]
+        for end in range(1, len(text) + 1):
+            for start in range(max(0, end - self.longest), end):
+                piece = text[start:end]
+                if (piece in self.whole or start == end - 1) and (not start or self._stay_apart(last[start], piece)):
+                    break
+            last.append(piece)
+            # A character without a piece is spelt in bytes.
+            counts.append(counts[start] + (1 if piece in self.scores else len(piece.encode())))
+        return counts
 
     def _unit(self, unit: str) -> int:
         return self.known[unit[1:] if unit[0] == " " else unit]
@@ -98,7 +136,7 @@ class PrefixCounter:
         units, sums = self.sums(text)
         counts = [0]
         for unit, done in zip(units, [0, *sums], strict=False):
-            counts += [done + self._unit(unit[:k]) for k in range(1, len(unit) + 1)]
+            counts += [done + count for count in self.unit_prefixes(unit)[1:]]
         return [0, *counts[2:]]  # without the space that was put before the text
 
     def fitting(self, units: list[str], sums: list[int], budget: int) -> int:
@@ -107,7 +145,9 @@ class PrefixCounter:
         size = sum(map(len, units[:whole]))
         if whole < len(units):
             room, unit = budget - (sums[whole - 1] if whole else 0), units[whole]
-            size += next((k for k in range(len(unit) - 1, 0, -1) if self._unit(unit[:k]) <= room), 0)
+            # No token is longer than the longest piece, so no longer prefix can fit.
+            counts = self.unit_prefixes(unit[:min(len(unit) - 1, room * self.longest)])
+            size += max(k for k, count in enumerate(counts) if count <= room)
         return max(size - 1, 0)
 
 

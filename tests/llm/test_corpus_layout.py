@@ -53,6 +53,19 @@ def test_every_prefix_count_matches_the_library(text):
     assert counter.counts(prefixes) == expected
 
 
+def test_long_unbroken_texts_are_cut_at_the_limit(spark, model_file):
+    """Made-up base64 and Chinese text, one word each."""
+    encoded = base64.b64encode(b"".join(hashlib.sha256(bytes([k % 256, k // 256])).digest() for k in range(8000))).decode()
+    chinese = "".join(chr(0x4E00 + k * k % 5000) for k in range(100_000))
+    texts = [encoded, chinese, " " * 100_000]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    count = lambda text: len(_counter().model.encode(text))
+    for r in T.token_counts(table, model_file).collect():
+        text, fit = texts[r["doc_id"]], r["chars_in_limit"]
+        assert r["n_tokens"] == count(text) and r["over_limit"] == (count(text) > 4096)
+        assert count(text[:fit]) <= 4096 and (fit == len(text) or count(text[:fit + 1]) > 4096)
+
+
 def _counter(kept: list = []) -> T.PrefixCounter:
     if not kept:
         kept.append(T.PrefixCounter(T.default_model()))
