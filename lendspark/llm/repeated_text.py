@@ -8,8 +8,12 @@ shard. Runs of windows with one anchor travel as one piece of text, equal pieces
 single one with their number, and pieces whose anchor occurs only once stay where they are.
 
 Only hashes of the pieces are shuffled for all documents. Each shard's suffixes are then
-ordered by recursive induction (``lendspark.llm.suffix_order``), whose queues go to disk
-when a shard outgrows memory.
+ordered by recursive induction (``lendspark.llm.suffix_order``).
+
+Around a passage that much of the corpus shares, such as a licence, every document has a
+piece of its own with the same anchor. Other anchors would not part them, as windows that
+differ in their last byte agree on nearly all that an anchor is chosen from. So the windows
+of such a crowd are counted by their hashes, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -29,7 +33,8 @@ from lendspark.sources.tables import read_table
 
 LENGTH = 400
 ANCHOR_BYTES = 100
-#: Bytes of pieces that are ordered together, unless those of one anchor are more.
+#: Bytes of pieces that are ordered together, and most bytes of one anchor that are ordered
+#: at all, so that no shard is over twice as large.
 SHARD_BYTES = 1 << 20
 #: Most windows in a piece, which bounds pieces of periodic text.
 PIECE_WINDOWS = 400
@@ -123,13 +128,48 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, offsets = A.utf8(batch.column("text"))
         wanted = batch.column("wanted")
         of = np.repeat(offsets[:-1], wanted.value_lengths().to_numpy())
-        anchor, digest, start, windows, copies = wanted.flatten().flatten()
+        anchor, digest, start, windows, copies, crowded = wanted.flatten().flatten()
         begin = of + start.to_numpy()
         data, texts = data.tobytes(), []
         for b, e in zip(begin.tolist(), (begin + windows.to_numpy() + LENGTH - 1).tolist(), strict=True):
             texts.append(data[b:e])
-        yield pa.RecordBatch.from_arrays([anchor, digest, copies, pa.array(texts, pa.binary())],
-                                         names=["anchor", "digest", "copies", "piece"])
+        yield pa.RecordBatch.from_arrays([anchor, digest, copies, crowded, pa.array(texts, pa.binary())],
+                                         names=["anchor", "digest", "copies", "crowded", "piece"])
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number and hash of every window of the pieces."""
+    for batch in A.cut(batches, "piece"):
+        texts = batch.column("piece").to_pylist()
+        sizes = np.array([len(t) for t in texts])
+        count = sizes - LENGTH + 1
+        of = np.repeat(np.arange(len(texts)), count)
+        at = np.arange(len(of)) - (np.cumsum(count) - count)[of]
+        begin = (np.cumsum(sizes) - sizes)[of] + at
+        window = A.RollingHash(np.frombuffer(b"".join(texts), dtype=np.uint8)).between(begin, begin + LENGTH)
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c).take(pa.array(of)) for c in ("anchor", "digest", "copies")),
+             pa.array(at.astype(np.int32)), pa.array(window.view(np.int64))],
+            names=["anchor", "digest", "copies", "at", "window"])
+
+
+def _in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = []
+        for at in batch.column("at").to_pylist():
+            mask = np.zeros(PIECE_WINDOWS, dtype=bool)
+            mask[at] = True
+            found.append(runs(mask).tolist())
+        yield pa.RecordBatch.from_arrays([batch.column("anchor"), batch.column("digest"), pa.array(found, pa.list_(pa.int32()))],
+                                         names=["anchor", "digest", "repeated"])
+
+
+def _repeated_in_crowds(found: DataFrame) -> DataFrame:
+    """Repeated windows of pieces, by counting equal hashes."""
+    windows = found.mapInArrow(_windows, "anchor long, digest long, copies long, at int, window long")
+    again = windows.groupBy("window").agg(F.sum("copies").alias("met")).where("met > 1").select("window")
+    return (windows.join(again, "window", "left_semi").groupBy("anchor", "digest").agg(F.collect_list("at").alias("at"))
+            .mapInArrow(_in_runs, "anchor long, digest long, repeated array<int>"))
 
 
 def _ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,19 +237,22 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         "text-pieces")
 
     # Most anchors occur once, and their pieces drop out before anything else is shuffled.
-    again = (places.groupBy("anchor").agg(F.sum(F.col("periodic").cast("int") + 1).alias("met"))
-             .where("met > 1").select("anchor"))
-    shared = stored(places.drop("periodic").join(again, "anchor", "left_semi"), "shared-pieces")
+    size = F.sum(F.col("windows") + (LENGTH - 1))
+    again = (places.groupBy("anchor")
+             .agg(F.sum(F.col("periodic").cast("int") + 1).alias("met"), (size > SHARD_BYTES).alias("crowded"))
+             .where("met > 1").select("anchor", "crowded"))
+    shared = stored(places.drop("periodic").join(again, "anchor"), "shared-pieces")
     # One place and the number of copies of each piece. No function skips rows here, so the
     # first values of all columns are those of one row.
-    first = [F.first(c).alias(c) for c in ("doc_id", "content", "start", "windows")]
+    first = [F.first(c).alias(c) for c in ("doc_id", "content", "start", "windows", "crowded")]
     distinct = shared.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), *first)
     wanted = distinct.groupBy("doc_id", "content").agg(
-        F.collect_list(F.struct("anchor", "digest", "start", "windows", "copies")).alias("wanted"))
-    found = stored(_matched(texts, wanted, "inner").select("text", "wanted")
-                   .mapInArrow(_extracted, "anchor long, digest long, copies long, piece binary")
-                   .repartition("anchor").sortWithinPartitions("anchor")
-                   .mapInArrow(_ordered, "anchor long, digest long, repeated array<int>"), "repeated-pieces")
+        F.collect_list(F.struct("anchor", "digest", "start", "windows", "copies", "crowded")).alias("wanted"))
+    extracted = stored(_matched(texts, wanted, "inner").select("text", "wanted").mapInArrow(
+        _extracted, "anchor long, digest long, copies long, crowded boolean, piece binary"), "piece-texts")
+    ordered = (extracted.where("NOT crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
+               .mapInArrow(_ordered, "anchor long, digest long, repeated array<int>"))
+    found = stored(ordered.union(_repeated_in_crowds(extracted.where("crowded"))), "repeated-pieces")
 
     spans = (shared.select("doc_id", "content", "start", "anchor", "digest").join(found, ["anchor", "digest"])
              .groupBy("doc_id", "content").agg(F.collect_list(F.struct("start", "repeated")).alias("spans")))

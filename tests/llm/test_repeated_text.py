@@ -79,6 +79,30 @@ def test_removed_bytes_match_brute_force(spark, odd_texts):
     assert [tuple(r)[1:] for r in sorted(got)] == [(a, b, c, bytearray(d)) for a, b, c, d in plain_removal(odd_texts, R.LENGTH)]
 
 
+def test_pieces_around_a_common_passage_are_not_ordered_in_one_task(spark, odd_texts, monkeypatch):
+    rng, limit, ordered = random.Random(3), 20_000, R._ordered
+    fresh = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    common = fresh(600)
+    texts = odd_texts + [fresh(100) + common + fresh(300) for _ in range(80)]
+
+    def checked(batches):
+        sizes = Counter()
+
+        def seen():
+            for batch in batches:
+                for anchor, piece in zip(batch.column("anchor").to_pylist(), batch.column("piece").to_pylist(), strict=True):
+                    sizes[anchor] += len(piece)
+                    assert sizes[anchor] <= limit
+                yield batch
+
+        yield from ordered(seen())
+
+    monkeypatch.setattr(R, "SHARD_BYTES", limit)
+    monkeypatch.setattr(R, "_ordered", checked)
+    got = R.without_repeats(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCUMENTS)).collect()
+    assert [tuple(r)[1:] for r in sorted(got)] == [(a, b, c, bytearray(d)) for a, b, c, d in plain_removal(texts, R.LENGTH)]
+
+
 def test_repeated_rows_and_null_ids_are_documents(spark, odd_texts):
     rows = [(None, odd_texts[3], None), (None, odd_texts[7], None), (1, odd_texts[25] * 2, None), (1, odd_texts[25] * 2, None)]
     got = R.without_repeats(spark.createDataFrame(rows, DOCUMENTS)).collect()
