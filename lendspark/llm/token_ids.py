@@ -73,7 +73,8 @@ class TokenIds:
         if len(self.known) > _MOST_WORDS:
             self.known = {"": b""}
         texts = pc.fill_null(texts, "").cast(pa.large_string())
-        lowered = pc.replace_substring(pc.ascii_lower(texts), "\n", " ")
+        # ascii_lower misreads slices of an array; what replace_substring returns is a whole one.
+        lowered = pc.ascii_lower(pc.replace_substring(texts, "\n", " "))
         special = np.zeros(len(texts), dtype=bool)
         for content in self.special:
             special |= pc.match_substring(lowered, content).to_numpy(zero_copy_only=False)

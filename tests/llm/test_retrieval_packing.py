@@ -36,7 +36,7 @@ def test_ids_equal_the_library(tokenizer_file, texts):
     for _ in range(2):
         got = encoder.encode(pa.array([*texts, *odd]))
         assert [ids.tolist() for ids in got] == library_ids(tokenizer_file, [*texts, *odd])
-    assert encoder.encode(pa.array([], pa.string())) == [] or not len(encoder.encode(pa.array([], pa.string()))[0])
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts)[20:60])] == library_ids(tokenizer_file, texts[20:60])
 
 
 def check_pieces(rows, docs, tokenizer_file, capacity):
