@@ -22,7 +22,8 @@ from lendspark.session import materialize
 # about 2^(1/RESOLUTION) - 1 = 0.07%. The key is bounded by about 2 x 1.1 million
 # values whatever the data size.
 RESOLUTION = 1024
-_KEY_OFFSET = 2_000_000
+# Powers of two between one and the smallest double, and a few to spare.
+_LEAST_EXPONENT = 1100
 _MAX_DOUBLE = 1.7976931348623157e308
 
 
@@ -34,9 +35,9 @@ def order_key(value, resolution: int = RESOLUTION) -> Column:
     """
     v = F.col(value) if isinstance(value, str) else value
     mag = F.least(F.abs(v), F.lit(_MAX_DOUBLE))
-    k = F.floor(F.log(mag) * F.lit(resolution / math.log(2.0)))
-    return (F.when(v > 0, F.lit(_KEY_OFFSET) + k)
-            .when(v < 0, -(F.lit(_KEY_OFFSET) + k))
+    k = F.floor(F.log(mag) * F.lit(resolution / math.log(2.0))) + F.lit(_LEAST_EXPONENT * resolution)
+    return (F.when(v > 0, k)
+            .when(v < 0, -k)
             .otherwise(F.lit(0))).cast("long")
 
 
