@@ -8,18 +8,21 @@ which folds map-side before the shuffle.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendspark.functions.calendar import utc_date
 from lendspark.functions.labels import label_broad
 from lendspark.session import materialize, work_dir
-from lendspark.sources.store import build_once, latest_version
+from lendspark.sources.buckets import BUCKETS, BucketedTables
 from lendspark.sources.tables import distinct_loans, distinct_rows, read_table
 
 NEWEST_TYPE = "struct<event_time:timestamp,received_at:timestamp,update_id:bigint,loan_status:string>"
+STATUS_TABLES = {
+    "loans": f"loan_id long, exported string, newest {NEWEST_TYPE}, n_updates long",
+    "unmatched_updates": "update_id long, loan_id long, loan_status string, event_time timestamp, "
+                         "received_at timestamp, source string",
+    "applied_updates": "update_id long, loan_id long"}
 
 
 def usable_updates(updates: DataFrame) -> DataFrame:
@@ -34,49 +37,43 @@ def latest_per_loan(updates: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_updates"))
 
 
-def upsert_statuses(spark: SparkSession, loans: DataFrame, updates: DataFrame, home: str) -> DataFrame:
+def upsert_statuses(spark: SparkSession, loans: DataFrame, updates: DataFrame, home: str,
+                    buckets: int = BUCKETS) -> DataFrame:
     """Apply a batch of updates to the loans table kept in the folder ``home``.
 
     ``loans`` (id, loan_status) adds new loans and sets the status of those without any
-    update; a loan that the table has already stays in it. Each batch writes a new version
-    of the table, which counts once it is complete, with the ids of the updates applied so
-    far. Updates that were applied before change nothing, so batches may overlap, repeat
+    update; a loan that the table has already stays in it. The table is kept in ``buckets``
+    by loan, and a batch rewrites those in which something changed; take more for larger
+    tables. Updates that were applied before change nothing, so batches may overlap, repeat
     and arrive in any order. Updates of unknown loans wait in a side table for their loan.
     """
-    number, current = latest_version(spark, home)
-    seen = None
-    if current:
-        seen = spark.read.parquet(os.path.join(current, "applied_updates"))
-        waiting = spark.read.parquet(os.path.join(current, "unmatched_updates"))
-        updates = updates.unionByName(waiting)
-    updates = usable_updates(updates)
-    updates = materialize(updates.join(seen, "update_id", "left_anti") if current else updates)
-
-    table = loans.select("id", F.col("loan_status").alias("exported"))
-    if current:
-        kept = spark.read.parquet(os.path.join(current, "loans")).select(
-            "id", F.col("exported").alias("_exported"), F.col("newest").alias("_newest"), F.col("n_updates").alias("_n"))
-        table = table.join(kept, "id", "full").withColumn("exported", F.coalesce("exported", "_exported"))
-    else:
-        table = table.withColumns({"_newest": F.lit(None).cast(NEWEST_TYPE), "_n": F.lit(0)})
-    merged = table.join(latest_per_loan(updates).select(
-        F.col("loan_id").alias("id"), F.col("newest").alias("_new"), F.col("n_updates").alias("_more")), "id", "left").withColumn("newest", F.greatest("_newest", "_new"))
+    store = BucketedTables(spark, home, STATUS_TABLES, buckets)
+    columns = ["update_id", "loan_id", "loan_status", "event_time", "received_at", "source"]
+    fresh = store.unseen(usable_updates(updates.select(columns)), "update_id", "loan_id", ["applied_updates", "unmatched_updates"])
+    exported = loans.select(F.col("id").alias("loan_id"), F.col("loan_status").alias("_exported"), F.lit(True).alias("_new"))
+    if store.number:
+        known = store.read("loans").select("loan_id", "exported", F.lit(True).alias("_known"))
+        exported = exported.join(known, "loan_id", "left").where(
+            F.col("_known").isNull() | ~F.col("exported").eqNullSafe(F.col("_exported"))).select("loan_id", "_exported", "_new")
+    exported = materialize(exported)
+
+    touched = store.touched(fresh, "loan_id") | store.touched(exported, "loan_id")
+    if touched or not store.number:
+        updates = fresh.unionByName(store.read("unmatched_updates", touched))
+        table = store.read("loans", touched).join(exported, "loan_id", "full").withColumn(
+            "exported", F.when(F.col("_new"), F.col("_exported")).otherwise(F.col("exported")))
+        newer = latest_per_loan(updates).select("loan_id", F.col("newest").alias("_newest"), F.col("n_updates").alias("_more"))
+        merged = table.join(newer, "loan_id", "left").select(
+            "loan_id", "exported", F.greatest("newest", "_newest").alias("newest"),
+            (F.coalesce("n_updates", F.lit(0)) + F.coalesce("_more", F.lit(0))).cast("long").alias("n_updates"))
+        matched = table.select("loan_id")
+        store.commit("loan_id", touched,
+                     {"loans": merged, "unmatched_updates": updates.join(matched, "loan_id", "left_anti").select(columns)},
+                     {"applied_updates": updates.join(matched, "loan_id", "left_semi").select("update_id", "loan_id")})
     status = F.coalesce("newest.loan_status", "exported")
-    merged = merged.select(
-        "id", status.alias("loan_status"), F.col("newest.event_time").alias("status_time"),
-        label_broad(status).alias("target"),
-        (F.coalesce("_n", F.lit(0)) + F.coalesce("_more", F.lit(0))).cast("long").alias("n_updates"), "exported", "newest")
-
-    def build(out: str) -> None:
-        merged.write.parquet(os.path.join(out, "loans"))
-        known = spark.read.parquet(os.path.join(out, "loans")).select(F.col("id").alias("loan_id"))
-        updates.join(known, "loan_id", "left_anti").select(updates.columns).write.parquet(
-            os.path.join(out, "unmatched_updates"))
-        applied = updates.join(known, "loan_id", "left_semi").select("update_id")
-        (applied.union(seen) if current else applied).write.parquet(os.path.join(out, "applied_updates"))
-
-    written = build_once(spark, os.path.join(home, f"version-{number + 1:06d}"), build)
-    return spark.read.parquet(os.path.join(written, "loans")).drop("exported", "newest")
+    return store.read("loans").select(
+        F.col("loan_id").alias("id"), status.alias("loan_status"), F.col("newest.event_time").alias("status_time"),
+        label_broad(status).alias("target"), "n_updates")
 
 
 def merge_status_updates(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

@@ -1,25 +1,11 @@
-"""Stream sources over the table folders and an idempotent upsert sink.
-
-Aggregating streams emit, per micro-batch, the new state of every key the batch
-touched. ``BatchTable`` writes each micro-batch once into its own folder (a batch
-replayed after a restart finds its complete copy and is skipped; an interrupted
-attempt is left aside and a new attempt is written). The current table is, per
-key, the row of the latest batch that wrote it.
-"""
+"""Stream sources over the table folders, and runs that end with what is available."""
 
 from __future__ import annotations
 
-import os
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from lendspark.sources.store import is_complete
 from lendspark.sources.tables import table_path
 
-BATCH_COL = "_batch"
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -46,50 +32,6 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_t
     return reader.parquet(stream_path(spark, tables_dir, name))
 
 
-class BatchTable:
-    """A keyed table maintained from micro-batches of updated rows."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
-        self.spark = spark
-        self.path = path
-        self.keys = keys
-
-    def _batch_dir(self, batch_id: int) -> str:
-        return os.path.join(self.path, f"batch={batch_id:012d}")
-
-    def _complete_attempts(self, batch_dir: str) -> list[str]:
-        p, fs = _fs(self.spark, batch_dir)
-        if not fs.exists(p):
-            return []
-        names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-        return [os.path.join(batch_dir, n) for n in names if is_complete(self.spark, os.path.join(batch_dir, n))]
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        target = self._batch_dir(batch_id)
-        if self._complete_attempts(target):
-            return  # this micro-batch was already written before a restart
-        out = os.path.join(target, f"attempt={uuid.uuid4().hex}")
-        batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(out)
-
-    def current(self) -> DataFrame:
-        """Per key, the row written by the latest batch."""
-        p, fs = _fs(self.spark, self.path)
-        if not fs.exists(p):
-            raise FileNotFoundError(f"no micro-batches written under {self.path}")
-        paths = []
-        for status in fs.listStatus(p):
-            if status.isDirectory() and status.getPath().getName().startswith("batch="):
-                done = self._complete_attempts(os.path.join(self.path, status.getPath().getName()))
-                if done:
-                    paths.append(done[0])
-        if not paths:
-            raise FileNotFoundError(f"no complete micro-batches under {self.path}")
-        rows = self.spark.read.option("basePath", self.path).parquet(*paths)
-        rows = rows.drop("batch", "attempt")
-        latest = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.col(BATCH_COL).desc()))
-        return rows.withColumn("_r", latest).where(F.col("_r") == 1).drop("_r", BATCH_COL)
-
-
 def run_available(writer) -> None:
     """Process everything available now, then stop."""
     query = writer.trigger(availableNow=True).start()
