@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from lendspark.session import materialize
 from lendspark.sources.store import build_once, latest_version
 
-BUCKETS = 64
+BUCKETS = 32
 #: Appended folders that a bucket may have before a commit merges them.
 MOST_PARTS = 16
 _LIST_SCHEMA = "name string, bucket int, folder string"
@@ -76,11 +77,16 @@ class BucketedTables:
             crowded[name] = {b for b in touched if len(folders.get((name, b), [])) >= MOST_PARTS}
             replaced[name] = rows.unionByName(self.read(name, crowded[name])) if crowded[name] else rows
 
+        def write(out: str, name: str) -> None:
+            (replaced[name].withColumn("_bucket", self.bucket(key)).repartition("_bucket")
+             .write.partitionBy("_bucket").parquet(os.path.join(out, name)))
+
         def build(out: str) -> None:
-            for name, rows in replaced.items():
+            # The tables don't depend on each other, so small commits need not wait for each in turn.
+            with ThreadPoolExecutor(len(replaced)) as pool:
+                list(pool.map(lambda name: write(out, name), replaced))
+            for name in replaced:
                 path = os.path.join(out, name)
-                (rows.withColumn("_bucket", self.bucket(key)).repartition("_bucket")
-                 .write.partitionBy("_bucket").parquet(path))
                 found = self._children(path)
                 for bucket in touched:
                     kept = [] if bucket in crowded.get(name, touched) else folders.get((name, bucket), [])

@@ -55,7 +55,7 @@ def test_small_status_batch_leaves_most_files(spark, sf001):
     files = lambda: set(glob.glob(f"{home}/**/loans/**/*.parquet", recursive=True))
     before = files()
     got = S.upsert_statuses(spark, loans, updates, home)
-    assert len(before) > 50 and len(files() - before) == 1
+    assert len(before) > 25 and len(files() - before) == 1
     assert_rows_match(got, duck_for(sf001).sql(S.MERGE_STATUS_UPDATES_SQL), key=["id"])
     S.upsert_statuses(spark, loans, updates, home)
     assert len(files() - before) == 1
