@@ -138,7 +138,7 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number and hash of every window of the pieces."""
+    """Number and 128 bits of hash of every window of the pieces."""
     for batch in A.cut(batches, "piece"):
         texts = batch.column("piece").to_pylist()
         sizes = np.array([len(t) for t in texts])
@@ -146,11 +146,12 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = np.repeat(np.arange(len(texts)), count)
         at = np.arange(len(of)) - (np.cumsum(count) - count)[of]
         begin = (np.cumsum(sizes) - sizes)[of] + at
-        window = A.RollingHash(np.frombuffer(b"".join(texts), dtype=np.uint8)).between(begin, begin + LENGTH)
+        data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+        hashes = [pa.array(A.RollingHash(data, table).between(begin, begin + LENGTH).view(np.int64)) for table in (0, 1)]
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c).take(pa.array(of)) for c in ("anchor", "digest", "copies")),
-             pa.array(at.astype(np.int32)), pa.array(window.view(np.int64))],
-            names=["anchor", "digest", "copies", "at", "window"])
+             pa.array(at.astype(np.int32)), *hashes],
+            names=["anchor", "digest", "copies", "at", "window", "window2"])
 
 
 def _in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,9 +167,10 @@ def _in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _repeated_in_crowds(found: DataFrame) -> DataFrame:
     """Repeated windows of pieces, by counting equal hashes."""
-    windows = found.mapInArrow(_windows, "anchor long, digest long, copies long, at int, window long")
-    again = windows.groupBy("window").agg(F.sum("copies").alias("met")).where("met > 1").select("window")
-    return (windows.join(again, "window", "left_semi").groupBy("anchor", "digest").agg(F.collect_list("at").alias("at"))
+    windows = found.mapInArrow(_windows, "anchor long, digest long, copies long, at int, window long, window2 long")
+    window = ["window", "window2"]
+    again = windows.groupBy(window).agg(F.sum("copies").alias("met")).where("met > 1").select(window)
+    return (windows.join(again, window, "left_semi").groupBy("anchor", "digest").agg(F.collect_list("at").alias("at"))
             .mapInArrow(_in_runs, "anchor long, digest long, repeated array<int>"))
 
 
@@ -186,6 +188,8 @@ def _ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for batch in batches:
         for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "digest", "copies", "piece")), strict=True):
+            if held and row[:2] == held[-1][:2]:
+                continue  # the same piece, taken from a repeated row
             if size >= SHARD_BYTES and row[0] != held[-1][0]:
                 yield settled()
                 held, size = [], 0
@@ -250,12 +254,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         F.collect_list(F.struct("anchor", "digest", "start", "windows", "copies", "crowded")).alias("wanted"))
     extracted = stored(_matched(texts, wanted, "inner").select("text", "wanted").mapInArrow(
         _extracted, "anchor long, digest long, copies long, crowded boolean, piece binary"), "piece-texts")
-    ordered = (extracted.where("NOT crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
+    ordered = (extracted.where("NOT crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor", "digest")
                .mapInArrow(_ordered, "anchor long, digest long, repeated array<int>"))
-    found = stored(ordered.union(_repeated_in_crowds(extracted.where("crowded"))), "repeated-pieces")
+    crowds = extracted.where("crowded").dropDuplicates(["anchor", "digest"])
+    found = stored(ordered.union(_repeated_in_crowds(crowds)), "repeated-pieces")
 
     spans = (shared.select("doc_id", "content", "start", "anchor", "digest").join(found, ["anchor", "digest"])
-             .groupBy("doc_id", "content").agg(F.collect_list(F.struct("start", "repeated")).alias("spans")))
+             .groupBy("doc_id", "content").agg(F.collect_set(F.struct("start", "repeated")).alias("spans")))
     return (_matched(texts, spans, "left").select("doc_id", "text", "spans")
             .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 

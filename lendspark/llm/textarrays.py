@@ -8,6 +8,7 @@ then an array operation over the slice instead of a Python loop over its words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,11 @@ WHITE = np.zeros(256, dtype=bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Two independent tables of odd values for the 256 bytes.
+_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Longer strings than this are hashed one by one: some different ones of a thousand bytes,
+#: built from a pattern and its complement, agree in every rolling hash modulo 2**64.
+_LONGEST_ROLLED = 1000
 _powers = np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)
 
 
@@ -74,17 +79,25 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class RollingHash:
-    """Hashes of any substrings of a slice in constant time each."""
+    """Hashes of any substrings of a slice, in constant time each unless they are long.
 
-    def __init__(self, data: np.ndarray):
+    Hashes of different ``table`` (0 or 1) are independent of each other.
+    """
+
+    def __init__(self, data: np.ndarray, table: int = 0):
+        self.data, self.table = data, table
         self.powers, self.inverse = _powers_to(len(data))
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * self.powers[:len(data)], out=self.sums[1:])
+        np.cumsum(_BYTE_VALUES[table][data] * self.powers[:len(data)], out=self.sums[1:])
 
     def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of bytes [start, end), equal for equal bytes wherever they stand."""
-        return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts]
-                   + (ends - starts).astype(np.uint64))
+        hashes = mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts]
+                     + (ends - starts).astype(np.uint64))
+        for at in np.flatnonzero(ends - starts > _LONGEST_ROLLED):
+            digest = blake2b(self.data[starts[at]:ends[at]], digest_size=8, salt=bytes([self.table])).digest()
+            hashes[at] = int.from_bytes(digest, "little")
+        return hashes
 
 
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -10,6 +10,7 @@ import numpy as np
 from lendspark.llm import quality_classifier as C
 from lendspark.llm import quality_rules as Q
 from lendspark.llm import textarrays as A
+from tests.llm.conftest import DOCUMENTS
 
 
 def plain_rules(text: str | None) -> tuple:
@@ -68,6 +69,16 @@ def labelled_corpus(spark, n=600, seed=3):
         spark.createDataFrame([*labels, (None, 1, 1), (5, None, 0), (10**9, 0, 0)], "doc_id long, quality int, toxic int")
 
 
+def test_lines_of_a_pattern_and_its_complement_differ(spark):
+    """Two lines that no rolling hash modulo a power of two can tell apart."""
+    line, other = "a", "b"
+    while len(line) < 4096:
+        line, other = line + other, other + line
+    rows = [(n, f"{line[:n]}\n{other[:n]}\n{line[:n]}", None, None, None) for n in (512, 1024, 2048, 4096)]
+    got = Q.repetition_rules(spark.createDataFrame(rows, DOCUMENTS))
+    assert {r["doc_id"]: r["n_dup_lines"] for r in got.collect()} == {n: 1 for n, *_ in rows}
+
+
 def test_classifier_separates_held_out_rows(spark):
     docs, labels = labelled_corpus(spark)
     truth = {r["doc_id"]: r["quality"] for r in labels.where("quality is not null").collect()}

@@ -111,6 +111,15 @@ def test_repeated_rows_and_null_ids_are_documents(spark, odd_texts):
     assert R.without_repeats(spark.createDataFrame([], DOCUMENTS)).collect() == []
 
 
+def test_many_equal_rows_of_one_document(spark, odd_texts):
+    """Work grows with the number of copies, not with its square."""
+    text = odd_texts[3] * 2
+    row = spark.createDataFrame([(1, text, None)], DOCUMENTS)
+    table = row.crossJoin(spark.range(10_000)).select(row.columns)
+    got = R.without_repeats(table).groupBy("n_bytes", "n_removed", "n_spans").count().collect()
+    assert [tuple(r) for r in got] == [(len(text.encode()), len(text.encode()), 1, 10_000)]
+
+
 def test_repeated_windows_match_counts(odd_texts):
     texts = [t.encode() for t in odd_texts if t]
     whole = R.repeated_windows(texts)
