@@ -1,6 +1,7 @@
 """WARC archives in which repeated payloads are stored once.
 
-Payload digests are gathered by shuffling record headers only. The page with the largest
+Payloads are compared by shuffling record headers, and revisits are written from headers
+alone. The page with the largest
 id keeps a payload as its ``response``; every other page with the same payload becomes a
 ``revisit`` record that points to it. Records get fresh headers and are written by Spark as
 gzip files, so archives can lie wherever Spark can write.
@@ -20,12 +21,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendspark.llm.storage import stored
 from lendspark.session import ship_package, work_dir
 from lendspark.sources.tables import read_table
 
 #: Payloads of fewer bytes are stored again instead of being referred to.
 LEAST_SHARED_BYTES = 0
-RECORDS_PER_FILE = 20_000
+#: Mean size of an archive before compression, and of a record's headers.
+FILE_BYTES, HEADER_BYTES = 1 << 27, 500
+#: Groups in which the pages of one payload are gathered.
+SALTS = 16
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
@@ -41,17 +46,34 @@ def base32_sha1(value: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def revisits(pages: DataFrame, least_bytes: int = LEAST_SHARED_BYTES) -> DataFrame:
-    """``page_id``, ``url`` and ``payload`` of every page, with the payload's ``digest`` and
-    the ``original`` that it revisits, or NULL for a response."""
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
+def _header(pages: DataFrame) -> DataFrame:
+    """Every page's id and address with its payload."""
+    return pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                         F.coalesce("html", F.lit("")).alias("payload"))
-    large = F.octet_length("payload") >= least_bytes
-    originals = (rows.where(large).select("page_id", F.sha2("payload", 256).alias("content"))
-                 .groupBy("content").agg(F.max("page_id").alias("original")))
-    known = rows.withColumn("content", F.when(large, F.sha2("payload", 256))).join(originals, "content", "left")
-    return known.select("page_id", "url", "payload", base32_sha1(F.col("payload")).alias("digest"),
-                        F.when(~F.col("original").eqNullSafe(F.col("page_id")), F.col("original")).alias("original"))
+
+
+def resolved(pages: DataFrame, least_bytes: int = LEAST_SHARED_BYTES) -> tuple[DataFrame, DataFrame]:
+    """The headers of all pages, with the ``original`` that each revisits or NULL, and the
+    responses among the pages with their payloads.
+
+    Headers meet by payload digest. A digest that much of the table shares is gathered in
+    salted groups first, and its original goes back to each of them. Payloads are only
+    dealt by page, to leave out those that are stored elsewhere.
+    """
+    content, salt = F.sha2("payload", 256), F.pmod(F.xxhash64("page_id"), F.lit(SALTS))
+    headers = stored(_header(pages).select("page_id", "url", content.alias("content"), base32_sha1(F.col("payload")).alias("digest"),
+                                           F.octet_length("payload").alias("bytes"), salt.alias("salt")), "page-headers")
+    known = headers.where(F.col("bytes") >= least_bytes)
+    originals = (known.groupBy("content", "salt").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
+                 .groupBy("content").agg(F.max("original").alias("original"), F.sum("n").alias("n"), F.collect_list("salt").alias("salts"))
+                 .where("n > 1").select("content", "original", F.explode("salts").alias("salt")))
+    headers = headers.join(originals, ["content", "salt"], "left").withColumn(
+        "original", F.when((F.col("bytes") >= least_bytes) & ~F.col("original").eqNullSafe(F.col("page_id")), F.col("original")))
+    page = F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page")
+    elsewhere = headers.where("original IS NOT NULL").select(page, "content").distinct()
+    responses = (_header(pages).select("*", page, content.alias("content")).join(elsewhere, ["page", "content"], "left_anti")
+                 .select("page_id", "url", "payload", base32_sha1(F.col("payload")).alias("digest")))
+    return headers.select("page_id", "url", "digest", "bytes", "original"), responses
 
 
 def _record(archive: str) -> Column:
@@ -79,9 +101,13 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = LEAST_SHARED_
     repeat the id of a payload's original are responses as well.
     """
     archive = re.sub(r"\W", "", path.rsplit("/", 1)[-1])
-    (revisits(pages, least_bytes).select(_record(archive).alias("value"))
+    headers, responses = resolved(pages, least_bytes)
+    revisits = headers.where("original IS NOT NULL").select("page_id", "url", F.lit("").alias("payload"), "digest", "original")
+    mean_bytes = headers.agg(F.avg("bytes")).first()[0] or 0
+    records = responses.withColumn("original", F.lit(None).cast("long")).unionByName(revisits)
+    (records.select(_record(archive).alias("value"))
      .write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .option("maxRecordsPerFile", int(FILE_BYTES / (mean_bytes + HEADER_BYTES))).text(path))
 
 
 def parse(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
