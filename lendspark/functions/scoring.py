@@ -37,8 +37,3 @@ def finite(col) -> Column:
     """The value when it is a finite number, else NULL."""
     c = _c(col).cast("double")
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
-
-
-def thresholds_column(n: int = 99) -> Column:
-    """The thresholds k/100, k = 1..n, each the double nearest that decimal."""
-    return F.array(*[F.lit(k / 100.0) for k in range(1, n + 1)])

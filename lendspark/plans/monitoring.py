@@ -110,11 +110,12 @@ def out_of_time_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default model on each issue year, fitted on the labelled loans of earlier years.
 
     Preparation and model see nothing of the tested year or later ones, so new loans never
-    change the row of an earlier year. There is one fit for each year after the first.
+    change the row of an earlier year. There is one fit for each year after the first. Loans
+    without an issue time belong to no year and are left out.
     """
     issued = F.year(utc_date("issued_at"))
     loans = materialize(loans_with_target(spark, tables_dir, [*FULL_NUMERICS, *CATEGORICALS, "issued_at"])
-                        .withColumn("year", issued).drop("issued_at"))
+                        .withColumn("year", issued).drop("issued_at").where("year IS NOT NULL"))
     sizes = {r["year"]: r["count"] for r in loans.groupBy("year").count().collect()}
     scored = spark.createDataFrame([], "test_year int, n_train long, target int, prob double")
     for year in sorted(sizes)[1:]:

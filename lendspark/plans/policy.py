@@ -276,12 +276,13 @@ def threshold_policy_value_sweep(spark: SparkSession, tables_dir: str) -> DataFr
     j1 = F.when((j0 <= N_THRESHOLDS) & (p >= j0 / 100.0), j0 + 1).when(
         (j0 > 1) & (p < (j0 - 1) / 100.0), j0 - 1).otherwise(j0)
     if_approved = reward_monetary(F.lit(1), "target", "loan_amnt", "int_rate_pct")
+    # Decimals add up to the same in any order, so thresholds with no loan between them tie.
     cells = rows.groupBy("run_id", j1.alias("_j")).agg(
-        F.count(F.lit(1)).alias("_c"), F.sum(if_approved).alias("_r"))
+        F.count(F.lit(1)).alias("_c"), F.sum(if_approved).cast("decimal(38,8)").alias("_r"))
     grid = cells.select("run_id", "_j", "_c", "_r", F.explode(F.sequence(F.lit(1), F.lit(N_THRESHOLDS))).alias("_k"))
     agg = grid.groupBy("run_id", "_k").agg(
         F.sum("_c").alias("n"), F.sum(F.when(F.col("_j") <= F.col("_k"), F.col("_c")).otherwise(0)).alias("approvals"),
-        F.sum(F.when(F.col("_j") <= F.col("_k"), F.col("_r")).otherwise(0.0)).alias("_sum"))
+        F.sum(F.when(F.col("_j") <= F.col("_k"), F.col("_r")).otherwise(0)).cast("double").alias("_sum"))
     out = agg.select("run_id", (F.col("_k") / 100.0).alias("threshold"), F.col("n").cast("long").alias("n"),
                      F.col("approvals").cast("long").alias("approvals"), (F.col("_sum") / F.col("n")).alias("value"))
     best = F.row_number().over(Window.partitionBy("run_id").orderBy(F.col("value").desc(), F.col("threshold")))
