@@ -11,7 +11,7 @@ import pytest
 from lendspark.session import build_session
 
 TABLES = ["loan_records", "status_updates", "decision_log", "model_scores", "training_runs",
-          "epoch_metrics", "train_steps", "policies", "state_regions", "documents"]
+          "epoch_metrics", "train_steps", "policies", "state_regions", "loan_statements", "documents"]
 
 
 def data_root() -> str:
