@@ -61,18 +61,20 @@ def resolved(pages: DataFrame, least_bytes: int = LEAST_SHARED_BYTES) -> tuple[D
     dealt by page, to leave out those that are stored elsewhere.
     """
     content, salt = F.sha2("payload", 256), F.pmod(F.xxhash64("page_id"), F.lit(SALTS))
-    headers = stored(_header(pages).select("page_id", "url", content.alias("content"), base32_sha1(F.col("payload")).alias("digest"),
-                                           F.octet_length("payload").alias("bytes"), salt.alias("salt")), "page-headers")
+    page = F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page")
+    mark = F.xxhash64("payload").alias("mark")  # tells apart the payloads of one page
+    headers = stored(_header(pages).select(
+        "page_id", "url", content.alias("content"), base32_sha1(F.col("payload")).alias("digest"), page, mark,
+        F.octet_length("payload").alias("bytes"), salt.alias("salt")), "page-headers")
     known = headers.where(F.col("bytes") >= least_bytes)
     originals = (known.groupBy("content", "salt").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
                  .groupBy("content").agg(F.max("original").alias("original"), F.sum("n").alias("n"), F.collect_list("salt").alias("salts"))
                  .where("n > 1").select("content", "original", F.explode("salts").alias("salt")))
     headers = headers.join(originals, ["content", "salt"], "left").withColumn(
         "original", F.when((F.col("bytes") >= least_bytes) & ~F.col("original").eqNullSafe(F.col("page_id")), F.col("original")))
-    page = F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page")
-    elsewhere = headers.where("original IS NOT NULL").select(page, "content").distinct()
-    responses = (_header(pages).select("*", page, content.alias("content")).join(elsewhere, ["page", "content"], "left_anti")
-                 .select("page_id", "url", "payload", base32_sha1(F.col("payload")).alias("digest")))
+    kept_here = headers.where("original IS NULL").select("page", "mark", "digest").distinct()
+    responses = (_header(pages).select("*", page, mark).join(kept_here, ["page", "mark"])
+                 .select("page_id", "url", "payload", "digest"))
     return headers.select("page_id", "url", "digest", "bytes", "original"), responses
 
 
