@@ -14,8 +14,8 @@ from lendspark.sources.tables import (LOAN_COLUMNS, LOAN_SCHEMA, distinct_loans,
                                       table_path)
 
 # Text values read as missing on ingest (exact, case-sensitive, untrimmed match).
-MISSING_TOKENS = ["", "n/a", "N/A", "NA", "<NA>", "#N/A", "NULL", "null",
-                  "NaN", "nan", "-NaN", "-nan", "None"]
+MISSING_TOKENS = ["", "n/a", "N/A", "NA", "<NA>", "#N/A", "#N/A N/A", "#NA", "NULL", "null", "NaN", "nan", "-NaN", "-nan",
+                  "None", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
 # Columns without which the loan table cannot be used.
 REQUIRED_LOAN_COLUMNS = ("id", "loan_status", "loan_amnt", "int_rate")
 
@@ -132,24 +132,26 @@ def ingest_loan_files(spark: SparkSession, tables_dir: str, output: str | None =
 
 
 INGEST_LOAN_FILES_SQL = """
+WITH missing AS (SELECT unnest(['', 'n/a', 'N/A', 'NA', '<NA>', '#N/A', '#N/A N/A', '#NA', 'NULL', 'null', 'NaN', 'nan', '-NaN',
+                                '-nan', 'None', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN']))
 SELECT DISTINCT id, member_id, CASE WHEN isnan(loan_amnt) THEN NULL ELSE loan_amnt END AS loan_amnt,
-  CASE WHEN term IN ('', 'n/a', 'N/A', 'NA', '<NA>', '#N/A', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None') THEN NULL ELSE term END AS term,
-  CASE WHEN int_rate IN ('', 'n/a', 'N/A', 'NA', '<NA>', '#N/A', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None') THEN NULL ELSE int_rate END AS int_rate,
+  CASE WHEN term IN (FROM missing) THEN NULL ELSE term END AS term,
+  CASE WHEN int_rate IN (FROM missing) THEN NULL ELSE int_rate END AS int_rate,
   CASE WHEN isnan(installment) THEN NULL ELSE installment END AS installment,
-  CASE WHEN grade IN ('', 'n/a', 'N/A', 'NA', '<NA>', '#N/A', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None') THEN NULL ELSE grade END AS grade,
-  CASE WHEN sub_grade IN ('', 'n/a', 'N/A', 'NA', '<NA>', '#N/A', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None') THEN NULL ELSE sub_grade END AS sub_grade,
-  CASE WHEN emp_title IN ('', 'n/a', 'N/A', 'NA', '<NA>', '#N/A', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None') THEN NULL ELSE emp_title END AS emp_title,
-  CASE WHEN emp_length IN ('', 'n/a', 'N/A', 'NA', '<NA>', '#N/A', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None') THEN NULL ELSE emp_length END AS emp_length,
-  CASE WHEN home_ownership IN ('', 'n/a', 'N/A', 'NA', '<NA>', '#N/A', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None') THEN NULL ELSE home_ownership END AS home_ownership,
+  CASE WHEN grade IN (FROM missing) THEN NULL ELSE grade END AS grade,
+  CASE WHEN sub_grade IN (FROM missing) THEN NULL ELSE sub_grade END AS sub_grade,
+  CASE WHEN emp_title IN (FROM missing) THEN NULL ELSE emp_title END AS emp_title,
+  CASE WHEN emp_length IN (FROM missing) THEN NULL ELSE emp_length END AS emp_length,
+  CASE WHEN home_ownership IN (FROM missing) THEN NULL ELSE home_ownership END AS home_ownership,
   CASE WHEN isnan(annual_inc) THEN NULL ELSE annual_inc END AS annual_inc,
   issued_at,
-  CASE WHEN loan_status IN ('', 'n/a', 'N/A', 'NA', '<NA>', '#N/A', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None') THEN NULL ELSE loan_status END AS loan_status,
-  CASE WHEN purpose IN ('', 'n/a', 'N/A', 'NA', '<NA>', '#N/A', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None') THEN NULL ELSE purpose END AS purpose,
-  CASE WHEN addr_state IN ('', 'n/a', 'N/A', 'NA', '<NA>', '#N/A', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None') THEN NULL ELSE addr_state END AS addr_state,
+  CASE WHEN loan_status IN (FROM missing) THEN NULL ELSE loan_status END AS loan_status,
+  CASE WHEN purpose IN (FROM missing) THEN NULL ELSE purpose END AS purpose,
+  CASE WHEN addr_state IN (FROM missing) THEN NULL ELSE addr_state END AS addr_state,
   CASE WHEN isnan(dti) THEN NULL ELSE dti END AS dti,
   CASE WHEN isnan(delinq_2yrs) THEN NULL ELSE delinq_2yrs END AS delinq_2yrs,
   CASE WHEN isnan(inq_last_6mths) THEN NULL ELSE inq_last_6mths END AS inq_last_6mths,
-  CASE WHEN "desc" IN ('', 'n/a', 'N/A', 'NA', '<NA>', '#N/A', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None') THEN NULL ELSE "desc" END AS "desc"
+  CASE WHEN "desc" IN (FROM missing) THEN NULL ELSE "desc" END AS "desc"
 FROM loan_records
 """
 
