@@ -12,10 +12,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet under the shared checkpoint folder, then read from there.
 
     Every executor reaches that folder, so what is built on the table survives the loss of
-    any of them, and branches that read it do not repeat the work behind it.
+    any of them, and branches that read it do not repeat the work behind it. Results are
+    lazy and may read it at any time, so it is deleted when the application ends.
     """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
+    context = df.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
