@@ -66,16 +66,17 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) ->
 
 
 def pack(docs: DataFrame, model_file: str, capacity: int = SEQUENCE_TOKENS, window: int = WINDOW_ROWS,
-         order: Sequence[Column] = ()) -> DataFrame:
+         order: Sequence[Column] = (), cluster: Column | None = None) -> DataFrame:
     """The pieces of every row of ``docs`` with their sequence and first token in it.
 
     A text of more than ``capacity`` tokens is cut into full sequences and a rest; others
     are one piece. Nothing is dropped: NULL and empty texts are pieces of no tokens.
-    Documents that are equal but for the case of A-Z form a cluster and never share a
-    sequence, repeated rows included. A NULL source is a source of its own. Columns other
-    than ``doc_id``, ``source`` and ``text`` are not read. With ``order``, named columns of
-    type long, windows are cut from the documents in that order and sequence numbers rise
-    from window to window.
+    Documents of one ``cluster`` never share a sequence, repeated rows included. It may be any
+    column of ``docs``, such as the component ids of near duplicates; where it is NULL, only
+    rows with the same id are kept apart. By default, documents that are equal but for the case
+    of A-Z form a cluster. A NULL source is a source of its own. Other columns are not read.
+    With ``order``, named columns of type long, windows are cut from the documents in that
+    order and sequence numbers rise from window to window.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PrefixCounter(model_file)
@@ -109,8 +110,10 @@ def pack(docs: DataFrame, model_file: str, capacity: int = SEQUENCE_TOKENS, wind
             yield emptied()
 
     ship_package(docs.sparkSession)
+    cluster = normalised("text") if cluster is None else cluster
     texts = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"),
-                        F.xxhash64(normalised("text")).alias("cluster"), *order, "text")
+                        F.xxhash64(F.when(cluster.isNotNull(), cluster), F.when(cluster.isNull(), F.col("doc_id"))).alias("cluster"),
+                        *order, "text")
     places = texts.columns[3:-1]
     sizes = texts.mapInArrow(counted, ", ".join(["doc_id long, source string, cluster long",
                                                  *(f"{place} long" for place in places), "tokens long"]))

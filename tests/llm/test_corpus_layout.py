@@ -11,6 +11,7 @@ from itertools import combinations_with_replacement
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lendspark.llm import packing as P
 from lendspark.llm import sharding as H
@@ -159,6 +160,35 @@ def test_best_fit_respects_capacity_and_conflicts():
     assert placed[0][0] != placed[1][0]
 
 
+@settings(max_examples=200, deadline=None)
+@given(items=st.lists(st.tuples(st.integers(0, 10), st.sampled_from("ab"), st.integers(0, 4)), max_size=25))
+def test_best_fit_takes_the_tightest_compatible_bin(items):
+    sizes, sources, clusters = map(list, zip(*items, strict=True)) if items else ([], [], [])
+    placed, bins = P.best_fit(sizes, sources, clusters, 10), []
+    for i in sorted(range(len(items)), key=lambda i: (-sizes[i], i)):
+        room = lambda b: 10 - sum(sizes[j] for j in b)
+        # A full bin is closed, also to items of no size.
+        fits = [b for b in bins if room(b) >= max(sizes[i], 1) and clusters[i] not in {clusters[j] for j in b}]
+        fits = [b for b in fits if sources[i] not in {sources[j] for j in b}] or fits
+        number, start = placed[i]
+        if fits:
+            assert bins[number] in fits and room(bins[number]) == min(map(room, fits))
+        else:
+            assert number == len(bins)
+            bins.append([])
+        assert start == 10 - room(bins[number])
+        bins[number].append(i)
+
+
+def test_given_clusters_never_share_a_sequence(spark, model_file):
+    """Made-up texts, of which every third one is marked as a near copy."""
+    rows = [(i, "web", f"near copy number {i}", 7 if i % 3 == 0 else None) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, component long").coalesce(1)
+    packed = {r.doc_id: r.sequence for r in P.pack(docs, model_file, cluster=F.col("component")).collect()}
+    assert len({packed[i] for i in range(0, 30, 3)}) == 10
+    assert len(set(packed.values())) == 10  # the others join them
+
+
 def test_packing_places_every_token_once(repeated_docs, no_docs, docs, model_file):
     assert P.pack(no_docs, model_file).collect() == []
     counts = {r["doc_id"]: r["n_tokens"] for r in T.token_counts(docs, model_file).collect()}
