@@ -111,9 +111,9 @@ def pack(docs: DataFrame, model_file: str, capacity: int = SEQUENCE_TOKENS, wind
 
     ship_package(docs.sparkSession)
     cluster = normalised("text") if cluster is None else cluster
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"),
-                        F.xxhash64(F.when(cluster.isNotNull(), cluster), F.when(cluster.isNull(), F.col("doc_id"))).alias("cluster"),
-                        *order, "text")
+    # The hash passes over NULL, so a word keeps ids apart from clusters of the same number.
+    cluster = F.when(cluster.isNull(), F.xxhash64(F.lit("id"), "doc_id")).otherwise(F.xxhash64(cluster))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), cluster.alias("cluster"), *order, "text")
     places = texts.columns[3:-1]
     sizes = texts.mapInArrow(counted, ", ".join(["doc_id long, source string, cluster long",
                                                  *(f"{place} long" for place in places), "tokens long"]))
