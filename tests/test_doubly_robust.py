@@ -8,8 +8,10 @@ import tempfile
 import numpy as np
 import pytest
 
+from lendspark.plans import decisions as DC
 from lendspark.plans import doubly_robust as D
 from lendspark.plans.policy import logged_policy_rewards
+from lendspark.session import materialize
 from tests.compare import assert_rows_match
 from tests.conftest import duck_for
 
@@ -43,3 +45,14 @@ def test_doubly_robust_values_match_reference_sql(spark, which, sf001, odd_dir):
     con.execute(f"CREATE VIEW predicted_rewards AS SELECT loan_id, predicted FROM read_parquet('{path}/*.parquet')")
     assert_rows_match(D.doubly_robust_policy_value(spark, d), con.sql(D.DOUBLY_ROBUST_POLICY_VALUE_SQL),
                       key=["run_id", "policy_id"], rel=1e-7, abs_tol=1e-6)
+
+
+@pytest.mark.parametrize("job", [DC.behaviour_clone_logged])
+def test_feature_arrays_are_not_sent_to_every_task(spark, sf0001, monkeypatch, job):
+    """They take far more memory than their packed files, by which Spark would judge."""
+    joined = []
+    for plans in (D, DC):
+        monkeypatch.setattr(plans, "materialize", lambda df: joined.append(df) or materialize(df))
+    job(spark, sf0001)
+    top = joined[0]._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in top and top.find("SortMergeJoin") < (top + "BroadcastHashJoin").find("BroadcastHashJoin")
