@@ -22,7 +22,7 @@ from lendspark.plans.evaluation import clean_scores
 from lendspark.plans.features import published_features
 from lendspark.plans.policy import (POLICY_VS_LOG_CTE, logged_policy_rewards, threshold_policies,
                                     with_threshold_policies)
-from lendspark.session import materialize, ship_package
+from lendspark.session import joined_by_merge, materialize, ship_package
 from lendspark.sources.store import build_once, stable_home
 
 FOLDS = 5
@@ -87,7 +87,7 @@ def fit_reward_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     features = published_features(spark, tables_dir).table.select(F.col("id").alias("loan_id"), "features")
     rows = materialize(
-        logged_policy_rewards(spark, tables_dir).select("loan_id", "action", "reward").join(features, "loan_id")
+        logged_policy_rewards(spark, tables_dir).select("loan_id", "action", "reward").join(joined_by_merge(features), "loan_id")
         .withColumn("fold", F.pmod(F.xxhash64("loan_id", F.lit("reward")), F.lit(FOLDS)).cast("int")))
 
     def build(out: str) -> None:
