@@ -47,7 +47,7 @@ def test_doubly_robust_values_match_reference_sql(spark, which, sf001, odd_dir):
                       key=["run_id", "policy_id"], rel=1e-7, abs_tol=1e-6)
 
 
-@pytest.mark.parametrize("job", [DC.behaviour_clone_logged, D.fit_reward_model])
+@pytest.mark.parametrize("job", [DC.behaviour_clone_logged, D.fit_reward_model, D.doubly_robust_policy_value])
 def test_feature_arrays_are_not_sent_to_every_task(spark, sf0001, monkeypatch, job):
     """They take far more memory than their packed files, by which Spark would judge."""
     joined = []
