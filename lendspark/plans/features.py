@@ -73,10 +73,11 @@ def build_full(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Prepar
     """The published model-ready table (lazy) and its fitted state."""
     lab = full_inputs(spark, tables_dir)
     state = state_from_table(fit_state_table(lab, FULL_NUMERICS, CATEGORICALS), FULL_NUMERICS, CATEGORICALS)
-    prepared = apply_preparation(lab, state, keep=[
-        "id", "target", filled_numeric(state, "loan_amnt").alias("amount_raw"),
+    # Written by split, the rows have to be sorted by it, which takes far less before they get their features.
+    rows = split_three(lab, "id", "target", 0.2, 0.1, seed).sortWithinPartitions("split")
+    table = apply_preparation(rows, state, keep=[
+        "id", "split", "target", filled_numeric(state, "loan_amnt").alias("amount_raw"),
         filled_numeric(state, "int_rate_pct").alias("rate_raw")])
-    table = split_three(prepared, "id", "target", 0.2, 0.1, seed)
     return Prepared(table.select("id", "split", "target", "features", "amount_raw", "rate_raw"), state)
 
 
@@ -104,8 +105,8 @@ def prepare_features_full(spark: SparkSession, tables_dir: str, output: str | No
 def build_basic(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Prepared:
     lab = basic_inputs(spark, tables_dir)
     state = state_from_table(fit_state_table(lab, BASIC_NUMERICS, CATEGORICALS), BASIC_NUMERICS, CATEGORICALS)
-    prepared = apply_preparation(lab, state, keep=["id", "target"])
-    table = stratified_split(prepared, "id", "target", 0.2, seed, salt="test")
+    rows = stratified_split(lab, "id", "target", 0.2, seed, salt="test").sortWithinPartitions("split")
+    table = apply_preparation(rows, state, keep=["id", "split", "target"])
     return Prepared(table.select("id", "split", "target", "features"), state)
 
 
