@@ -121,7 +121,7 @@ def out_of_time_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     for year in sorted(sizes)[1:]:
         earlier = loans.where(F.col("year") < year)
         state = fit_preparation(earlier, FULL_NUMERICS, CATEGORICALS)
-        model = fit_logistic(materialize(apply_preparation(earlier, state, keep=["target"])))
+        model = fit_logistic(apply_preparation(earlier, state, keep=["target"]))
         n_train = sum(n for y, n in sizes.items() if y < year)
         scored = scored.union(
             apply_preparation(loans.where(F.col("year") == year), state, keep=["target"])
