@@ -61,7 +61,7 @@ def score_with_borrower_history(spark: SparkSession, tables_dir: str, output: st
     state = replace(state, numerics=[*state.numerics, *names], mean=state.mean | {n: scale[n] for n in names},
                     median=state.median | dict.fromkeys(names, 0.0),
                     std=state.std | {n: scale[f"{n}_std"] or 1.0 for n in names})
-    model = fit_logistic(materialize(apply_preparation(labelled, state, keep=["target"])))
+    model = fit_logistic(apply_preparation(labelled, state, keep=["target"]))
     home = output or work_dir(spark, "history_model")
     state.save(os.path.join(home, "preparation"), spark)
     model.save(spark, os.path.join(home, "model"))
