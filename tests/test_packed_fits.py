@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendspark.ml import nn, trainer
 from lendspark.ml.blocks import pack_rows, unpack
-from lendspark.ml.logistic import fit_logistic
+from lendspark.ml.logistic import fit_logistic, fit_weighted
 from lendspark.plans import features as FE
 from lendspark.plans import history, learned_policies, monitoring
 from lendspark.session import materialize
@@ -32,6 +32,24 @@ def test_logistic_fit_reads_features_once(spark):
     assert reads.value == 300
 
 
+def test_weighted_models_share_one_reading_and_equal_those_of_repeated_rows(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def features(i):
+        reads.add(1)
+        return [i % 7 / 7, float(i % 3 == 0)]
+
+    numbers = spark.range(300).select("id", (F.col("id") % 5 % 2).alias("target"))
+    weights = [F.lit(1.0), F.col("id") % 4]
+    plain, weighted = fit_weighted(numbers.withColumn("features", features("id")), weights)
+    assert reads.value == 300
+    assert plain == fit_logistic(numbers.withColumn("features", features("id")))
+    repeated = numbers.where("id % 4 > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("id") % 4)))
+    want = fit_logistic(repeated.withColumn("features", features("id")))
+    assert [*weighted.weights, weighted.intercept] == pytest.approx([*want.weights, want.intercept], abs=1e-6)
+
+
 def test_rows_are_sorted_by_split_before_they_get_features(spark, sf0001):
     for build in (FE.build_full, FE.build_basic):
         above, below = build(spark, sf0001).table._jdf.queryExecution().optimizedPlan().toString().split("Sort [split", 1)
