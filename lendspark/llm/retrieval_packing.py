@@ -79,10 +79,10 @@ class Index:
     def scores(self, seed: int) -> np.ndarray:
         """How near each document of the shard is to the seed document."""
         asked = self.terms[self.held[seed]:self.held[seed + 1]]
-        starts, lengths = self.lists[asked], self.lists[asked + 1] - self.lists[asked]
-        ends = np.cumsum(lengths)
-        at = np.arange(ends[-1]) + np.repeat(starts - ends + lengths, lengths)
-        return np.bincount(self.docs[at], self.weights[at], len(self.held) - 1)
+        # Few long lists make up most entries, and copying them whole beats picking each entry.
+        lists = [slice(*ends) for ends in zip(self.lists[asked].tolist(), self.lists[asked + 1].tolist(), strict=True)]
+        return np.bincount(np.concatenate([self.docs[at] for at in lists]),
+                           np.concatenate([self.weights[at] for at in lists]), len(self.held) - 1)
 
 
 def reading_order(sizes: np.ndarray, scores: Callable[[int], np.ndarray], capacity: int) -> np.ndarray:

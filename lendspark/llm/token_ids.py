@@ -80,7 +80,8 @@ class TokenIds:
             special |= pc.match_substring(lowered, content).to_numpy(zero_copy_only=False)
         split = pc.split_pattern(pc.if_else(pa.array(special), "", lowered), " ")
         listed = split.flatten().dictionary_encode()
-        words = listed.dictionary.to_pylist()
+        # By way of NumPy, as to_pylist takes ten times as long for short strings.
+        words = listed.dictionary.to_numpy(zero_copy_only=False).tolist()
         self._learn([word for word in words if word not in self.known])
         pieces = [self.known[word] for word in words]
         for word in words:
