@@ -131,7 +131,7 @@ def pack_by_retrieval(docs: DataFrame, tokenizer_file: str, capacity: int = SEQU
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = token_ids(tokenizer_file), np.array([end_id], dtype=dtype).tobytes()
-        for batch in A.cut(batches, max_bytes=8 * A.SLICE_BYTES):
+        for batch in A.cut(batches, max_bytes=4 * A.SLICE_BYTES):
             ids = [found.tobytes() + end for found in encoder.encode(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 

@@ -2,12 +2,13 @@
 
 For vocabularies that drop white space and ignore case, the ids of a text are those of its
 words, one after another. Arrow splits a batch of texts and lists its different words;
-only words that are new to the worker are encoded.
+only words that the worker has not met lately are encoded.
 """
 
 from __future__ import annotations
 
 import os
+import struct
 from functools import lru_cache
 from unicodedata import is_normalized
 
@@ -15,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_MOST_WORDS, _LONGEST_WORD = 2_000_000, 64
+#: Once so many words are kept, a new table is begun; the words of the one before that are forgotten.
+_MOST_WORDS, _LONGEST_WORD = 250_000, 64
 
 
 class _Spelling(dict):
@@ -39,20 +41,21 @@ class TokenIds:
         if self._plain(" Up \n\n and,down ") != self._plain("up") + self._plain("and,") + self._plain("down"):
             raise ValueError("this tokenizer keeps case or white space, so texts can't be encoded by word")
         self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.spelling, self.known = _Spelling(), {"": b""}
+        self.spelling, self.known, self.older = _Spelling(), {"": b""}, {}
+        self.marks = {mark: self._plain(mark) for mark in ",."}
 
     def _plain(self, text: str) -> bytes:
         return self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _bytes(self, ids: list[int]) -> bytes:
-        return np.array(ids, dtype=self.dtype).tobytes()
+        return struct.pack(f"<{len(ids)}{self.dtype.char}", *ids)
 
     def _learn(self, words: list[str]) -> None:
         """Words of letters alone go to the model itself, which takes a third of the time."""
         known, model, others, marked = self.known, self.tokenizer.model, [], []
         for word in words:
             stem = word
-            if word[-1:] in (",", ".") and word[-2:-1].isalpha():
+            if word[-1:] in self.marks and word[-2:-1].isalpha():
                 stem = word[:-1]
                 marked.append(word)
             if stem in known:
@@ -66,12 +69,12 @@ class TokenIds:
         for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             known[word] = self._bytes(found.ids)
         for word in marked:
-            known[word] = known[word[:-1]] + (known.get(word[-1]) or self._plain(word[-1]))
+            known[word] = known[word[:-1]] + self.marks[word[-1]]
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. NULL is empty and has none."""
         if len(self.known) > _MOST_WORDS:
-            self.known = {"": b""}
+            self.known, self.older = {"": b""}, self.known
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         # ascii_lower misreads slices of an array; what replace_substring returns is a whole one.
         lowered = pc.ascii_lower(pc.replace_substring(texts, "\n", " "))
@@ -82,7 +85,9 @@ class TokenIds:
         listed = split.flatten().dictionary_encode()
         # By way of NumPy, as to_pylist takes ten times as long for short strings.
         words = listed.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn([word for word in words if word not in self.known])
+        missing = [word for word in words if word not in self.known]
+        self.known.update((word, self.older[word]) for word in missing if word in self.older)
+        self._learn([word for word in missing if word not in self.older])
         pieces = [self.known[word] for word in words]
         for word in words:
             if len(word) > _LONGEST_WORD:

@@ -39,6 +39,18 @@ def test_ids_equal_the_library(tokenizer_file, texts):
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts)[20:60])] == library_ids(tokenizer_file, texts[20:60])
 
 
+def test_rare_words_are_forgotten_and_common_ones_are_not(tokenizer_file, monkeypatch):
+    monkeypatch.setattr("lendspark.llm.token_ids._MOST_WORDS", 50)
+    encoder, learned = TokenIds(tokenizer_file), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: (learned.extend(words), learn(words)))
+    for k in range(30):
+        batch = ["common, words " + " ".join(f"rare{k}x{i}" for i in range(20))]
+        assert [ids.tolist() for ids in encoder.encode(pa.array(batch))] == library_ids(tokenizer_file, batch)
+        assert len(encoder.known) + len(encoder.older) < 200
+    assert learned.count("words") == learned.count("common,") == 1
+
+
 def check_pieces(rows, docs, tokenizer_file, capacity):
     """Each id of each document lies in one piece, and sequences are gapless and full or a power of two."""
     want = Counter((doc_id, tuple([*ids, 2])) for (doc_id, _), ids in
